@@ -199,6 +199,9 @@ num AS (SELECT * FROM asm WHERE sentence <> '' AND NOT regexp_matches(sentence,
 strip AS (SELECT path, sent_id, regexp_replace(sentence, '[^a-zA-Z -]', '', 'g') AS sentence FROM num),
 clean AS (SELECT * FROM strip WHERE trim(sentence) <> '')"""
 
+# The training-sentence chain as DuckDB common table expressions, ending in ``clean``.
+CLEAN_SENTENCES_CTE_SQL = _CLEAN_SQL
+
 SENTENCES_SQL = "WITH " + _SENTENCES_SQL + """
 SELECT path, sent_id, sentence FROM sents"""
 
