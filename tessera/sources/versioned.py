@@ -1,0 +1,57 @@
+"""A table stored as numbered, immutable versions in one folder.
+
+Each write goes to ``<table>/v<number>``; Spark writes ``_SUCCESS`` last, so a
+version without it (a failed write) is ignored by readers.  Readers take the
+highest complete version.  Nothing is ever overwritten in place, which makes
+reading the current version and writing the next one in the same job safe.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^v(\d{8})$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """Complete versions of ``table``, oldest first."""
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    jvm = spark._jvm
+    found = []
+    for status in fs.listStatus(root):
+        m = _VERSION.match(status.getPath().getName())
+        if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(m.group(1)))
+    return sorted(found)
+
+
+def _all_numbers(spark: SparkSession, table: str) -> list[int]:
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    return sorted(int(m.group(1)) for s in fs.listStatus(root) if (m := _VERSION.match(s.getPath().getName())))
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame | None:
+    """The highest complete version, or ``None`` for a table never written."""
+    done = versions(spark, table)
+    return spark.read.parquet(f"{table}/v{done[-1]:08d}") if done else None
+
+
+def write_next(df: DataFrame, table: str) -> str:
+    """Writes ``df`` as a new version after every existing one and returns its folder."""
+    spark = df.sparkSession
+    taken = _all_numbers(spark, table)
+    folder = f"{table}/v{(taken[-1] + 1 if taken else 1):08d}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
