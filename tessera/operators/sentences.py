@@ -49,9 +49,20 @@ def drop_long_sentences(tokenized: DataFrame, max_tokens: int = MAX_SENTENCE_TOK
     return tokenized.where(F.size("tokens") < max_tokens)
 
 
-def token_rows(tokenized: DataFrame, keys: Iterable[str] = ("path", "sent_id")) -> DataFrame:
-    """``keys..., pos, token``: one row per token, positions from 0."""
-    return tokenized.select(*keys, F.posexplode("tokens").alias("pos", "token"))
+def token_rows(tokenized: DataFrame, keys: Iterable[str] = ("path", "sent_id"),
+               max_tokens: int | None = None) -> DataFrame:
+    """``keys..., pos, token``: one row per token, positions from 0.
+
+    With ``max_tokens``, sentences of that many tokens or more give no rows.
+    The outer explode and the filter above it keep Spark from pushing an
+    inferred ``size(tokens) > 0`` test below the tokenizer, which would run
+    the tokenizing regex twice per sentence.
+    """
+    tokens = F.col("tokens")
+    if max_tokens is not None:
+        tokens = F.when(F.size(tokens) < max_tokens, tokens)
+    rows = tokenized.select(*keys, F.posexplode_outer(tokens).alias("pos", "token"))
+    return rows.where(F.col("pos").isNotNull())
 
 
 def lemma_dictionary(forms: DataFrame) -> DataFrame:
@@ -63,10 +74,14 @@ def lemma_dictionary(forms: DataFrame) -> DataFrame:
     return forms.groupBy(F.lower("form").alias("form_key")).agg(F.lower(F.min("lemma")).alias("lemma"))
 
 
-def lemmatize(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Adds ``lemma``: the dictionary lemma of the lower-cased token, else the lower-cased token."""
+def lemmatize(tokens: DataFrame, dictionary: DataFrame, dictionary_rows: int | None = None) -> DataFrame:
+    """Adds ``lemma``: the dictionary lemma of the lower-cased token, else the lower-cased token.
+
+    The dictionary is broadcast when it is small (``dictionary_rows`` bounds
+    its size); very common tokens would otherwise be hot keys of a shuffle join.
+    """
     d = broadcast_if_small(dictionary.select(F.col("form_key").alias("_form_key"),
-                                             F.col("lemma").alias("_dict_lemma")))
+                                             F.col("lemma").alias("_dict_lemma")), rows=dictionary_rows)
     return (
         tokens.join(d, F.lower(F.col("token")) == F.col("_form_key"), "left")
         .withColumn("lemma", F.coalesce(F.col("_dict_lemma"), F.lower(F.col("token"))))
@@ -91,9 +106,9 @@ def stopword_union(entries: DataFrame, lists: Iterable[str] = ("stop_base", "sto
     return entries.where(F.col("list_name").isin(list(lists))).select("token").distinct()
 
 
-def mark_stopwords(lemmas: DataFrame, stoplist: DataFrame) -> DataFrame:
+def mark_stopwords(lemmas: DataFrame, stoplist: DataFrame, stoplist_rows: int | None = None) -> DataFrame:
     """Adds ``is_stop``: the lemma equals a stop-list entry (case-sensitive)."""
-    s = broadcast_if_small(stoplist.select(F.col("token").alias("_stop_token")).distinct())
+    s = broadcast_if_small(stoplist.select(F.col("token").alias("_stop_token")).distinct(), rows=stoplist_rows)
     return (
         lemmas.join(s, F.col("lemma") == F.col("_stop_token"), "left")
         .withColumn("is_stop", s["_stop_token"].isNotNull())
@@ -136,10 +151,12 @@ def drop_blank(sentences: DataFrame) -> DataFrame:
 
 
 def clean_sentences(docs: DataFrame, dictionary: DataFrame, stoplist: DataFrame, text: str = "body",
-                    max_tokens: int = MAX_SENTENCE_TOKENS) -> DataFrame:
+                    max_tokens: int = MAX_SENTENCE_TOKENS, dictionary_rows: int | None = None,
+                    stoplist_rows: int | None = None) -> DataFrame:
     """``path, sent_id, sentence``: training sentences of each document, as one lazy plan."""
-    tok = drop_long_sentences(sentence_tokens(split_sentences(docs, text)), max_tokens)
-    marked = mark_stopwords(lemmatize(token_rows(tok), dictionary), stoplist)
+    tok = sentence_tokens(split_sentences(docs, text))
+    lemmas = lemmatize(token_rows(tok, max_tokens=max_tokens), dictionary, dictionary_rows)
+    marked = mark_stopwords(lemmas, stoplist, stoplist_rows)
     return drop_blank(strip_non_letters(drop_empty_or_numeric(assemble_sentences(marked))))
 
 

@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.sizing import broadcast_if_small
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -43,7 +42,8 @@ def with_blocks(df: DataFrame, key: str, order_value: str, block_rows: int = BLO
     counts = df.groupBy(key).agg(F.count("*").alias("_n"))
     hot = counts.where(F.col("_n") > block_rows).select(
         key, F.least(F.lit(max_blocks), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("_nb"))
-    hot = broadcast_if_small(hot)
+    # At most rows / block_rows keys are hot, so this table stays small.
+    hot = F.broadcast(hot)
     probs = [i / max_blocks for i in range(1, max_blocks)]
     quantiles = df.join(hot, key).groupBy(key, "_nb").agg(
         F.percentile_approx(order_value, probs, 10 * max_blocks * 100).alias("_q"))
@@ -53,7 +53,7 @@ def with_blocks(df: DataFrame, key: str, order_value: str, block_rows: int = BLO
         F.array_distinct(F.filter(F.col("_q"), lambda q, i: (i + 1) % F.greatest(F.lit(1), F.floor(
             F.lit(max_blocks) / F.col("_nb"))) == 0)).alias("_bounds"),
     )
-    tagged = df.join(broadcast_if_small(bounds), key, "left")
+    tagged = df.join(F.broadcast(bounds), key, "left")
     blk = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col(order_value))), F.lit(0))
     return tagged.withColumn("_blk", blk.cast("int")).drop("_bounds")
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count is one cheap job over a small table; above the bound the join
-    falls back to a shuffle join, which adaptive execution may still turn into
-    a broadcast once it sees the real size.
+    ``rows`` is a known upper bound on the row count, such as the row count of
+    the raw table ``df`` is derived from (a Parquet count reads only file
+    footers); without it ``df`` is counted.  Above the bound the join falls
+    back to a shuffle join, which adaptive execution may still turn into a
+    broadcast once it sees the real size.
     """
-    n = df.count()
+    n = df.count() if rows is None else rows
     return F.broadcast(df) if n <= max_rows else df

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators import corpus_stats as cs
 from tessera.operators.sentences import stem_tokens as stem_token_rows
-from tessera.operators.sizing import broadcast_if_small
 from tessera.session import new_folder
 from tessera.sources.corpus import corpus_rows, documents, scan_whole_text as distinct_file_rows
 from tessera.sources.sinks import read_stopword_lists, write_stopword_lists
@@ -96,14 +95,15 @@ def top_tfidf_terms_per_doc(spark: SparkSession, tables_dir: str, k: int = 5) ->
 def collection_stopwords(spark: SparkSession, tables_dir: str, pct: int = 50) -> DataFrame:
     """A separate stop-word list per collection: ``collection, token, df, ndoc``.
 
-    Collections are few next to tokens, so their document counts are joined
-    with a size-checked broadcast.
+    The per-collection document counts are a small aggregate; the planner
+    broadcasts them when its size estimate is under the broadcast threshold
+    and adaptive execution re-checks that with the real size.
     """
     docs = _token_docs(spark, tables_dir, keep=["collection"])
     ndoc = docs.groupBy("collection").agg(F.count("*").alias("ndoc"))
     freq = cs.document_frequency(docs, group=["collection"])
     return (
-        freq.join(broadcast_if_small(ndoc), "collection")
+        freq.join(ndoc, "collection")
         .where(F.col("df") * 100 > F.col("ndoc") * int(pct))
         .select("collection", "token", "df", "ndoc")
     )

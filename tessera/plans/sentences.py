@@ -36,6 +36,16 @@ def lemma_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.lemma_dictionary(read_table(spark, tables_dir, "lemma_forms"))
 
 
+def _dictionary_rows(spark: SparkSession, tables_dir: str) -> int:
+    """Rows of the raw form table: a bound on the dictionary, counted from Parquet footers."""
+    return read_table(spark, tables_dir, "lemma_forms").count()
+
+
+def _stoplist_rows(spark: SparkSession, tables_dir: str) -> int:
+    """Rows of the raw word-list table: a bound on the stop list."""
+    return read_table(spark, tables_dir, "word_lists").count()
+
+
 def split_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentences of each document: ``path, sent_id, sentence``."""
     return st.split_sentences(latest_documents(spark, tables_dir))
@@ -58,13 +68,14 @@ def drop_long_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lemmatize_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word token with its lower-case lemma: ``path, sent_id, pos, token, lemma``."""
-    return st.lemmatize(tokenize_words(spark, tables_dir), lemma_dictionary(spark, tables_dir))
+    return st.lemmatize(tokenize_words(spark, tables_dir), lemma_dictionary(spark, tables_dir),
+                        _dictionary_rows(spark, tables_dir))
 
 
 def _marked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = st.drop_long_sentences(_tokenized(spark, tables_dir))
-    lemmas = st.lemmatize(st.token_rows(kept), lemma_dictionary(spark, tables_dir))
-    return st.mark_stopwords(lemmas, stopword_union(spark, tables_dir))
+    rows = st.token_rows(_tokenized(spark, tables_dir), max_tokens=st.MAX_SENTENCE_TOKENS)
+    lemmas = st.lemmatize(rows, lemma_dictionary(spark, tables_dir), _dictionary_rows(spark, tables_dir))
+    return st.mark_stopwords(lemmas, stopword_union(spark, tables_dir), _stoplist_rows(spark, tables_dir))
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +106,8 @@ def strip_non_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sentences of the whole corpus: ``path, sent_id, sentence``."""
     return st.clean_sentences(latest_documents(spark, tables_dir), lemma_dictionary(spark, tables_dir),
-                              stopword_union(spark, tables_dir))
+                              stopword_union(spark, tables_dir), dictionary_rows=_dictionary_rows(spark, tables_dir),
+                              stoplist_rows=_stoplist_rows(spark, tables_dir))
 
 
 def sample_rows(spark: SparkSession, tables_dir: str, fraction: float = 0.0001, seed: int = 10) -> DataFrame:
