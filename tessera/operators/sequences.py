@@ -3,14 +3,13 @@
 A sequence is the rows of one key (``seq_id``) ordered by ``(ts, step_id)``;
 redelivered copies of a step (same ``step_id``) count once.
 
-Positions are computed without sorting a whole sequence in one task.  A plain
-``Window.partitionBy(seq_id)`` would put a hot sequence - which may hold a
-third of all rows - on one executor.  Instead a hot sequence is cut into
-contiguous blocks at approximate quantiles of its timestamps; each
-``(seq_id, block)`` is numbered locally, and a small per-block table of counts
-supplies each block's offset.  Runs of equal symbols use the same scheme a
-second time: a block learns the last symbol and the run count of the blocks
-before it from the small table.
+Positions and runs are computed without sorting a whole sequence in one
+task.  A plain ``Window.partitionBy(seq_id)`` would put a hot sequence - which
+may hold a third of all rows - on one executor.  Instead a hot sequence is cut
+into contiguous blocks at approximate quantiles of its timestamps; each
+``(seq_id, block)`` is numbered in one sorted pass, and a small per-block
+table supplies each block's position offset, the number of runs before it and
+whether it continues the previous block's last run.
 """
 
 from __future__ import annotations
@@ -38,14 +37,20 @@ def with_blocks(df: DataFrame, key: str, order_value: str, block_rows: int = BLO
     at approximate quantiles of ``order_value``, computed only for the hot
     keys; equal values always share a block.  The block depends only on the
     data, so every branch of a plan that recomputes it gets the same number.
+
+    The hot keys are collected: each has more than ``block_rows`` rows, so
+    there are at most ``rows / block_rows`` of them.  With none, the plan is a
+    plain projection.
     """
     counts = df.groupBy(key).agg(F.count("*").alias("_n"))
-    hot = counts.where(F.col("_n") > block_rows).select(
-        key, F.least(F.lit(max_blocks), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("_nb"))
-    # At most rows / block_rows keys are hot, so this table stays small.
-    hot = F.broadcast(hot)
+    hot_rows = counts.where(F.col("_n") > block_rows).select(
+        key, F.least(F.lit(max_blocks), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("_nb")).collect()
+    if not hot_rows:
+        return df.withColumn("_blk", F.lit(0))
+    key_type = df.schema[key].dataType.simpleString()
+    hot = df.sparkSession.createDataFrame(hot_rows, f"{key} {key_type}, _nb int")
     probs = [i / max_blocks for i in range(1, max_blocks)]
-    quantiles = df.join(hot, key).groupBy(key, "_nb").agg(
+    quantiles = df.join(F.broadcast(hot), key).groupBy(key, "_nb").agg(
         F.percentile_approx(order_value, probs, 10 * max_blocks * 100).alias("_q"))
     # Keep every (max_blocks / _nb)-th quantile so the key gets about _nb blocks.
     bounds = quantiles.select(
@@ -59,58 +64,61 @@ def with_blocks(df: DataFrame, key: str, order_value: str, block_rows: int = BLO
 
 
 def ordered_steps(steps: DataFrame, key: str = "seq_id", order: Sequence[str] = ("ts", "step_id"),
-                  id_col: str = "step_id", block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Steps with ``pos`` (from 0) and ``len`` per key; copies of an ``id_col`` count once.
-
-    ``_blk`` is kept for the run operators.  Copies share ``(ts, step_id)``,
-    so they fall in the same block next to each other and are dropped there.
+                  id_col: str = "step_id", value: str = "symbol", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Distinct steps with their position and run: adds ``pos``, ``len``, ``run_start`` and ``run_id``.
+
+    Copies of an ``id_col`` share ``(ts, step_id)``, so they sit next to each
+    other in their block and are dropped there.  One sorted pass over each
+    ``(key, block)`` yields local positions, local run starts and the block's
+    totals; one row per block forms a small table from which every block
+    learns its position offset, the number of runs before it and whether its
+    first step continues the previous block's last run.  Values compare
+    exactly, null equal to null.
     """
     order = list(order)
+    sv = F.struct(F.col(value).alias("v"))
     blocked = with_blocks(steps, key, order[0], block_rows)
     w = Window.partitionBy(key, "_blk").orderBy(*order)
-    unique = blocked.withColumn("_copy", F.coalesce(F.lag(id_col).over(w) == F.col(id_col), F.lit(False)))
-    unique = unique.where(~F.col("_copy")).drop("_copy")
-    local = unique.withColumn("_lpos", F.row_number().over(w) - 1)
+    flagged = blocked.select("*", F.lag(id_col).over(w).alias("_prev_id"), F.lag(sv).over(w).alias("_prev_v"))
+    unique = flagged.where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col(id_col)))
+    starts = F.col("_prev_v").isNull() | ~F.col("_prev_v")["v"].eqNullSafe(F.col(value))
+    unique = unique.withColumn("_ls", starts.cast("long")).drop("_prev_id", "_prev_v")
+
+    whole = w.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
+    local = unique.select(
+        "*",
+        (F.row_number().over(w) - 1).alias("_lpos"),
+        F.sum("_ls").over(w.rowsBetween(_UNBOUNDED, 0)).alias("_lrun"),
+        F.count("*").over(whole).alias("_bn"),
+        F.first(sv).over(whole).alias("_bfirst"),
+        F.last(sv).over(whole).alias("_blast"),
+        F.sum("_ls").over(whole).alias("_bruns"),
+    )
 
-    sizes = unique.groupBy(key, "_blk").agg(F.count("*").alias("_bn"))
     wk = Window.partitionBy(key).orderBy("_blk")
-    offsets = sizes.select(
-        key, "_blk",
+    blocks = local.where(F.col("_lpos") == 0).select(key, "_blk", "_bn", "_bruns", "_bfirst", "_blast")
+    prev_last = F.lag("_blast").over(wk)
+    blocks = blocks.select(
+        key, "_blk", "_bn", "_bruns",
+        (prev_last.isNotNull() & prev_last["v"].eqNullSafe(F.col("_bfirst")["v"])).cast("long").alias("_cont"),
+    )
+    offsets = blocks.select(
+        key, "_blk", "_cont",
         F.coalesce(F.sum("_bn").over(wk.rowsBetween(_UNBOUNDED, -1)), F.lit(0)).alias("_boff"),
         F.sum("_bn").over(Window.partitionBy(key)).alias("len"),
+        F.coalesce(F.sum(F.col("_bruns") - F.col("_cont")).over(wk.rowsBetween(_UNBOUNDED, -1)), F.lit(0))
+        .alias("_roff"),
     )
-    joined = local.join(offsets, [key, "_blk"])
-    return joined.withColumn("pos", (F.col("_boff") + F.col("_lpos")).cast("long")).drop("_boff", "_lpos")
-
-
-def with_runs(positioned: DataFrame, key: str = "seq_id", order: Sequence[str] = ("ts", "step_id"),
-              value: str = "symbol") -> DataFrame:
-    """Adds ``run_start`` (a new run begins here) and ``run_id`` (from 0) to positioned steps.
-
-    Values compare exactly with null equal to null.  Blocks learn the last
-    value and the number of runs before them from a small per-block table.
-    """
-    order = list(order)
-    w = Window.partitionBy(key, "_blk").orderBy(*order)
-    wk = Window.partitionBy(key).orderBy("_blk")
-    # Last value of each block, to compare with the first row of the next block.
-    edges = positioned.groupBy(key, "_blk").agg(F.max_by(F.struct(F.col(value).alias("v")), F.col("pos")).alias("_last"))
-    prev = edges.select(key, "_blk", F.lag("_last").over(wk).alias("_prev_last"))
-    with_prev = positioned.join(prev, [key, "_blk"])
-    lagged = F.lag(F.struct(F.col(value).alias("v"))).over(w)
-    previous = F.coalesce(lagged, F.col("_prev_last"))
-    starts = with_prev.withColumn(
-        "run_start", (F.col("pos") == 0) | previous.isNull() | ~previous["v"].eqNullSafe(F.col(value))
-    ).drop("_prev_last")
-    local = starts.withColumn(
-        "_lrun", F.sum(F.col("run_start").cast("long")).over(w.rowsBetween(_UNBOUNDED, 0))
-    )
-    counts = starts.groupBy(key, "_blk").agg(F.sum(F.col("run_start").cast("long")).alias("_bruns"))
-    offsets = counts.select(
-        key, "_blk", F.coalesce(F.sum("_bruns").over(wk.rowsBetween(_UNBOUNDED, -1)), F.lit(0)).alias("_roff")
+    out = local.drop("_bn", "_bruns", "_bfirst", "_blast").join(offsets, [key, "_blk"])
+    continues = (F.col("_lpos") == 0) & (F.col("_cont") == 1)
+    return out.select(
+        *steps.columns,
+        "_blk",
+        (F.col("_boff") + F.col("_lpos")).cast("long").alias("pos"),
+        "len",
+        ((F.col("_ls") == 1) & ~continues).alias("run_start"),
+        (F.col("_roff") + F.col("_lrun") - 1 - F.col("_cont")).cast("int").alias("run_id"),
     )
-    out = local.join(offsets, [key, "_blk"])
-    return out.withColumn("run_id", (F.col("_roff") + F.col("_lrun") - 1).cast("int")).drop("_roff", "_lrun")
 
 
 def _blocks(df: DataFrame, blocks: int | None) -> int:

@@ -18,12 +18,12 @@ def steps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def positioned_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct steps with ``pos`` and ``len`` per sequence."""
+    """Distinct steps with ``pos``, ``len``, ``run_start`` and ``run_id`` per sequence."""
     return sq.ordered_steps(steps(spark, tables_dir))
 
 
 def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sq.with_runs(positioned_steps(spark, tables_dir))
+    return positioned_steps(spark, tables_dir)
 
 
 def seq_last(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tessera.streaming.batch_sink import STEP_SCHEMA, read_batches_through, run_
 def encode_touched(steps: DataFrame, touched: DataFrame, block_rows: int = sq.BLOCK_ROWS) -> DataFrame:
     """Runs of the sequences in ``touched`` over all their ``steps``."""
     affected = steps.join(touched, "seq_id", "left_semi")
-    return sq.seq_rle_encode(sq.with_runs(sq.ordered_steps(affected, block_rows=block_rows)))
+    return sq.seq_rle_encode(sq.ordered_steps(affected, block_rows=block_rows))
 
 
 def encode_stream(spark: SparkSession, source_dir: str, work_dir: str, checkpoint_dir: str,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import joins as jn
+from tessera.operators import sequences as sq
 from tessera.plans import corpus, markup, pairs, sentences, sequences
 from tessera.sources.tables import read_table
 
@@ -52,8 +53,8 @@ def test_id_join_after_range_placement_adds_no_exchange(spark, sf0001):
     assert plan.count("shufflepartitionidpassthrough") == 2
 
 
-def test_sequence_windows_are_keyed_by_block(spark, sf0001):
-    plan = plan_of(sequences.seq_reverse(spark, sf0001))
-    windows = re.findall(r"Window \[.*?\], \[(.*?)\]", plan)
-    big = [w for w in windows if "_blk" in w]
-    assert big, plan
+def test_hot_sequences_are_windowed_by_block(spark, sf0001):
+    steps = read_table(spark, sf0001, "step_log")
+    plan = plan_of(sq.ordered_steps(steps, block_rows=50))
+    specs = re.findall(r"\], \[(seq_id#\d+L(?:, _blk#\d+)?)\]", plan)
+    assert any("_blk" in s for s in specs), plan

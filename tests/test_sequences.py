@@ -51,7 +51,7 @@ def test_positions_ignore_copies(spark, block_rows):
 
 
 def test_compress_pack_and_encode(spark, block_rows):
-    runs = sq.with_runs(positioned(spark, {1: "aaaabccaadeeee", 2: "a__a"}, block_rows, copies=[3]))
+    runs = positioned(spark, {1: "aaaabccaadeeee", 2: "a__a"}, block_rows, copies=[3])
     assert letters(sq.seq_compress(runs)) == "abcade"
     enc = sq.seq_rle_encode(runs)
     got = [(r.run_len, r.symbol) for r in enc.where("seq_id = 1").orderBy("run_id").collect()]
