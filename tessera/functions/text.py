@@ -33,7 +33,7 @@ def word_tokens(sentence: Column | str) -> Column:
 
 def trim_space(text: Column | str) -> Column:
     """Trim space, tab, CR and LF from both ends."""
-    return F.regexp_replace(_col(text), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.trim(_col(text), F.lit(" \t\r\n"))
 
 
 def sentence_pieces(text: Column | str) -> Column:

@@ -130,9 +130,9 @@ def assemble_sentences(marked: DataFrame, keys: Iterable[str] = ("path", "sent_i
     """
     keys = list(keys)
     keep = ~F.col("is_stop") & ~is_marker("lemma")
-    kept = F.collect_list(F.when(keep, F.struct("pos", "lemma")))
-    ordered = F.transform(F.array_sort(kept), lambda x: x["lemma"])
-    return marked.groupBy(*keys).agg(F.array_join(ordered, " ").alias("sentence"))
+    survivors = marked.withColumn("_kept", F.when(keep, F.col("lemma")))
+    joined = F.expr("listagg(_kept, ' ') WITHIN GROUP (ORDER BY pos)")
+    return survivors.groupBy(*keys).agg(F.coalesce(joined, F.lit("")).alias("sentence"))
 
 
 def drop_empty_or_numeric(sentences: DataFrame) -> DataFrame:
