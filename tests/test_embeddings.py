@@ -102,3 +102,21 @@ def test_training_fixes_the_vocabulary_and_reloads_identical_vectors(spark, sf00
 def test_training_without_vocabulary_raises(spark, sf0001):
     with pytest.raises(ValueError):
         plans.word2vec_train(spark, sf0001, min_count=10**9)
+
+
+def test_nearest_neighbours_share_sentences_more_than_random_words(spark, sf001, tmp_path):
+    import random
+
+    terms = plans.stored_training_terms(spark, sf001, str(tmp_path / "terms"))
+    sentences_of = [set(r.terms) for r in terms.collect()]
+    _, vecs = em.fit_vectors(terms, vector_size=150, window=3, min_count=100, seed=42)
+    near = nb.cosine_top_k(vecs, vecs, 1).collect()
+    words = [r.word for r in vecs.collect()]
+
+    def shared(a, b):
+        return sum(1 for s in sentences_of if a in s and b in s)
+
+    rng = random.Random(1)
+    neighbour_mean = sum(shared(r.query, r.word) for r in near) / len(near)
+    random_mean = sum(shared(*rng.sample(words, 2)) for _ in range(len(near))) / len(near)
+    assert neighbour_mean > random_mean
