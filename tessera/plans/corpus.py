@@ -81,6 +81,19 @@ def stopword_threshold_sweep(spark: SparkSession, tables_dir: str, pcts: Iterabl
     return cs.threshold_sweep(cs.document_frequency(docs), cs.document_count(docs), pcts)
 
 
+def stopword_levels(spark: SparkSession, tables_dir: str, pcts: Iterable[int] = (50, 60, 70, 80, 90)) -> DataFrame:
+    """Each learned stop word with the strictest threshold it passes: ``token, df, ndoc, max_pct``.
+
+    One pass over the document frequencies shows how the lists of a sweep
+    nest: a token appears in every list up to its ``max_pct``.
+    """
+    docs = _token_docs(spark, tables_dir)
+    ndoc = cs.document_count(docs)
+    sweep = cs.threshold_sweep(cs.document_frequency(docs), ndoc, pcts)
+    return sweep.groupBy("token", "df").agg(F.max("pct").alias("max_pct")).select(
+        "token", "df", ndoc.alias("ndoc"), "max_pct")
+
+
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts weighted by ``ln((N + 1) / (df + 1))``: ``path, token, tf, df, tf_idf``."""
     docs = _token_docs(spark, tables_dir)
@@ -237,3 +250,9 @@ SELECT path, CAST(pos AS INTEGER) AS pos, token,
 DISTINCT_FILE_ROWS_SQL = """
 SELECT DISTINCT path, collection, body, modified_at, ingested_at, CAST(length(body) AS INTEGER) AS n_chars
 FROM corpus_docs"""
+
+STOPWORD_LEVELS_SQL = f"""WITH {DOCS_CTE_SQL}
+SELECT f.token, f.df, (SELECT count(*) FROM docs) AS ndoc, CAST(max(p.pct) AS INTEGER) AS max_pct
+FROM freq f, (VALUES (50), (60), (70), (80), (90)) p(pct)
+WHERE f.df * 100 > (SELECT count(*) FROM docs) * p.pct
+GROUP BY f.token, f.df"""

@@ -98,6 +98,13 @@ def seq_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sq.seq_pack(seq_rle_encode(spark, tables_dir))
 
 
+def sequence_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol over all sequences: ``symbol, n_runs, mean_run_len, max_run_len`` (null is a symbol)."""
+    runs = seq_rle_encode(spark, tables_dir)
+    return runs.groupBy("symbol").agg(
+        F.count("*").alias("n_runs"), F.avg("run_len").alias("mean_run_len"), F.max("run_len").alias("max_run_len"))
+
+
 def seq_rle_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sq.rle_decode(read_table(spark, tables_dir, "encoded_runs"))
 
@@ -161,6 +168,8 @@ SELECT seq_id, step_id, symbol, pos = 1 AS removed,
   CASE WHEN pos = 1 THEN NULL WHEN pos < 1 THEN pos ELSE pos - 1 END AS pos FROM p""")
 COMPRESSED_SQL = _steps_sql("SELECT seq_id, run_id AS pos, step_id, symbol FROM r WHERE run_start")
 RLE_SQL = _steps_sql("SELECT seq_id, run_id, run_len, symbol FROM enc")
+RUN_STATS_SQL = _steps_sql("""
+SELECT symbol, count(*) AS n_runs, avg(run_len) AS mean_run_len, max(run_len) AS max_run_len FROM enc GROUP BY symbol""")
 PACKED_SQL = _steps_sql("SELECT seq_id, run_id, list_transform(range(run_len), lambda i: symbol) AS symbols FROM enc")
 
 RLE_DECODED_SQL = """
