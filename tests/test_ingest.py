@@ -92,3 +92,14 @@ def test_streamed_runs_match_the_batch_encoding_with_late_steps(spark, tmp_path)
     runs = [(r.run_len, r.symbol) for r in sequence_runs.read_runs(spark, work).orderBy("run_id").collect()]
     # Sequence after the late step: a a b a b b c a a
     assert runs == [(2, "a"), (1, "b"), (1, "a"), (2, "b"), (1, "c"), (2, "a")]
+
+
+def test_text_folder_gives_one_record_per_file_with_its_whole_text(spark, tmp_path):
+    from tessera.sources.corpus import read_text_folder
+
+    # Made-up files: line breaks, CRLF and a trailing newline must survive whole.
+    files = {"a.txt": "The cat.\nThe dog.\n", "b.txt": "one\r\ntwo", "c.txt": "x"}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode("utf-8"))
+    rows = {r.path.rsplit("/", 1)[-1]: r.body for r in read_text_folder(spark, str(tmp_path)).collect()}
+    assert rows == files
