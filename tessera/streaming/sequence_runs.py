@@ -10,11 +10,17 @@ the last micro-batch that touched it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import sequences as sq
-from tessera.streaming.batch_sink import STEP_SCHEMA, read_batches_through, run_to_completion, write_batch
+from tessera.streaming.batch_sink import (
+    STEP_SCHEMA,
+    batch_folder,
+    read_batches_through,
+    run_to_completion,
+    write_batch,
+)
 
 
 def encode_touched(steps: DataFrame, touched: DataFrame, block_rows: int = sq.BLOCK_ROWS) -> DataFrame:
@@ -34,15 +40,19 @@ def encode_stream(spark: SparkSession, source_dir: str, work_dir: str, checkpoin
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, steps_table, batch_id)
         steps = read_batches_through(spark, steps_table, batch_id)
-        touched = spark.read.parquet(f"{steps_table}/batch={int(batch_id):012d}").select("seq_id").distinct()
+        touched = spark.read.parquet(batch_folder(steps_table, batch_id)).select("seq_id").distinct()
         write_batch(encode_touched(steps, touched, block_rows), runs_table, batch_id)
 
     return run_to_completion(stream.writeStream.foreachBatch(process), checkpoint_dir, available_now)
 
 
 def read_runs(spark: SparkSession, work_dir: str) -> DataFrame:
-    """``seq_id, run_id, run_len, symbol``: each sequence's runs from its latest recomputation."""
+    """``seq_id, run_id, run_len, symbol``: each sequence's runs from its latest recomputation.
+
+    The latest batch per sequence is an aggregate (combined map-side), and the
+    runs are kept by a join on ``(seq_id, batch)``, so no task sorts all runs
+    of a long sequence.
+    """
     runs = spark.read.parquet(f"{work_dir}/runs")
-    latest = F.max("batch").over(Window.partitionBy("seq_id"))
-    return runs.withColumn("_latest", latest).where(F.col("batch") == F.col("_latest")).select(
-        "seq_id", "run_id", "run_len", "symbol")
+    latest = runs.groupBy("seq_id").agg(F.max("batch").alias("batch"))
+    return runs.join(latest, ["seq_id", "batch"]).select("seq_id", "run_id", "run_len", "symbol")
