@@ -110,13 +110,17 @@ def approx_document_frequency(token_docs: DataFrame, ndoc: Column, sample_docs:
     """``token, df`` estimated from a hash sample of about ``sample_docs`` documents.
 
     Each document is kept when a hash of its path falls below
-    ``sample_docs / ndoc``; counts are scaled back by that fraction.  Below
-    ``sample_docs`` documents the sample is the whole corpus and the counts are
-    exact.  Memory for the aggregate grows with the sample's vocabulary, not
-    the corpus's.  The standard error of a share is at most
-    ``0.5 / sqrt(sample_docs)``.
+    ``sample_docs / ndoc``.  A token's share of the sampled documents, times
+    ``ndoc``, estimates its df (a ratio estimator, so the random size of the
+    sample does not add error); its standard error is about
+    ``ndoc * sqrt(p * (1 - p) / sample_docs)``, at most
+    ``0.5 * ndoc / sqrt(sample_docs)``.  Below ``sample_docs`` documents the
+    sample is the whole corpus and the counts are exact.  Memory for the
+    aggregate grows with the sample's vocabulary, not the corpus's.
     """
     fraction = F.least(F.lit(1.0), F.lit(float(sample_docs)) / ndoc.cast("double"))
     sampled = token_docs.where(unit_interval(seed, "path") < fraction)
+    n_sampled = sampled.select(F.count("*")).scalar()
     counts = document_frequency(sampled)
-    return counts.select("token", F.round(F.col("df") / fraction).cast("long").alias("df"))
+    share = F.col("df").cast("double") / n_sampled.cast("double")
+    return counts.select("token", F.round(share * ndoc.cast("double")).cast("long").alias("df"))
