@@ -56,14 +56,14 @@ def validation_status():
 def validate_corpus_docs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Checks each distinct corpus row; ``ok`` rows go to a clean table, the rest to a quarantine table.
 
-    One write, partitioned by verdict, produces both tables:
-    ``<out_dir>/checked/verdict=clean`` and ``<out_dir>/checked/verdict=quarantine``.
+    One write, partitioned by destination, produces both tables:
+    ``<out_dir>/checked/destination=clean`` and ``<out_dir>/checked/destination=quarantine``.
     Returns ``path, modified_at, ingested_at, status`` for every distinct row.
     """
     out_dir = out_dir or new_folder(spark, "validated-corpus")
     checked = corpus_rows(spark, tables_dir).select(*CORPUS_COLUMNS).distinct().withColumn("status", validation_status())
-    verdict = F.when(F.col("status") == "ok", "clean").otherwise("quarantine")
-    checked.withColumn("verdict", verdict).write.mode("errorifexists").partitionBy("verdict").parquet(f"{out_dir}/checked")
+    destination = F.when(F.col("status") == "ok", "clean").otherwise("quarantine")
+    checked.withColumn("destination", destination).write.mode("errorifexists").partitionBy("destination").parquet(f"{out_dir}/checked")
     stored = spark.read.parquet(f"{out_dir}/checked")
     return stored.select("path", "modified_at", "ingested_at", "status")
 

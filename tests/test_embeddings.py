@@ -46,7 +46,7 @@ def test_approximate_neighbours_recall(spark, sf001):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, written out for the test."""
+    """MurmurHash3 x86 32-bit, written out in plain Python for the test."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
     h = seed
     n = len(data) // 4 * 4
