@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import patterns as P
 from tessera.session import new_folder
-from tessera.sources import versioned
+from tessera.sources import bucketed
 from tessera.sources.corpus import corpus_rows, latest_versions
 from tessera.sources.tables import read_table
 
@@ -29,10 +29,24 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_versions(rows).select(*CORPUS_COLUMNS)
 
 
-def upsert_latest(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """Merges ``batch`` into the versioned table at ``table`` and returns the new current version."""
-    merged = merge_latest(versioned.read_current(spark, table), batch)
-    return spark.read.parquet(versioned.write_next(merged, table))
+# Hash buckets of the path-keyed table; a merge rewrites only the buckets its rows fall in.
+UPSERT_BUCKETS = 64
+
+
+def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, buckets: int = UPSERT_BUCKETS) -> DataFrame:
+    """Merges ``batch`` into the bucketed table at ``table`` and returns the new current table.
+
+    Only the buckets that ``batch`` touches are read, merged and written as a
+    new version; the others stay where they are.  The touched bucket numbers
+    (at most ``buckets`` of them) are the only values collected.
+    """
+    keyed = batch.select(*CORPUS_COLUMNS).withColumn("bucket", bucketed.bucket_of("path", buckets))
+    touched = sorted(r.bucket for r in keyed.select("bucket").distinct().collect())
+    if touched:
+        current = bucketed.read_buckets(spark, table, touched)
+        merged = merge_latest(current, keyed.drop("bucket"))
+        bucketed.write_version(merged.withColumn("bucket", bucketed.bucket_of("path", buckets)), table, buckets, touched)
+    return bucketed.read_buckets(spark, table).select(*CORPUS_COLUMNS)
 
 
 def corpus_latest_versions(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from tessera.plans import ingest
-from tessera.sources import versioned
+from tessera.sources import bucketed
 from tessera.streaming import corpus_ingest, document_frequency, sequence_runs
 from tests.oracle import normalise
 
@@ -41,7 +41,18 @@ def test_upsert_is_order_and_batch_independent_and_idempotent(spark, tmp_path):
     want = normalise(ingest.merge_latest(None, rows).collect())
     assert normalise(again.collect()) == want
     assert {r.path: r.body for r in again.collect()}["a"] == "the dog"
-    assert versioned.versions(spark, table) == [1, 2, 3]
+    assert bucketed.versions(spark, table) == [1, 2, 3]
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    table = str(tmp_path / "latest")
+    ingest.upsert_latest(spark, table, corpus(spark, ROWS), buckets=16)
+    before = bucketed.manifest(spark, table)
+    ingest.upsert_latest(spark, table, corpus(spark, [("a", "c1", "newest", at(50), at(51))]), buckets=16)
+    after = bucketed.manifest(spark, table)
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1
+    assert {r.path: r.body for r in bucketed.read_buckets(spark, table).collect()}["a"] == "newest"
 
 
 def test_validation_reasons(spark):
