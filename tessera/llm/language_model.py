@@ -24,7 +24,8 @@ from tessera.sources.tables import read_table
 #: The vocabulary is held by every task; two ids fit in 34 bits.
 MAX_WORDS = (1 << 17) - 2
 BACKOFF = 0.4
-BUCKET_WORDS = 4_000_000
+BUCKET_WORDS = 2_000_000
+PART = [("id", np.int64), ("n_words", np.int64), ("seen", np.int64), ("log_score", np.float64)]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def score_pairs(texts: DataFrame, words: np.ndarray, uses: np.ndarray, buckets: int) -> DataFrame:
-    """``id``, ``n_words``, ``seen`` (pairs that another document has) and ``log_score``, in parts to be added up.
+    """``id``, ``n_words``, ``seen`` (pairs that another document has) and ``log_score`` of each text with words.
 
     ``words`` are sorted hashes; ``uses`` also has the unknown word and the place before a text.
     """
@@ -96,11 +97,28 @@ def score_pairs(texts: DataFrame, words: np.ndarray, uses: np.ndarray, buckets:
             scores = np.where(others > 0, known, backed) * own
             ids, place = np.unique(docs, return_inverse=True)
             sums = [np.bincount(place, w, len(ids)) for w in (own, own * (others > 0), scores)]
-            columns = [ids, sums[0].astype(np.int64), sums[1].astype(np.int64), sums[2]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "n_words", "seen", "log_score"])
+            found = np.rec.fromarrays([ids, *sums], dtype=PART)
+            share = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(share, kind="stable")
+            edges = np.searchsorted(share[order], np.arange(buckets + 1))
+            taken = np.flatnonzero(np.diff(edges)).tolist()
+            blobs = [found[order[edges[k] : edges[k + 1]]].tobytes() for k in taken]
+            yield pa.RecordBatch.from_arrays([pa.array(taken, pa.int64()), pa.array(blobs, pa.binary())], ["share", "parts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for share, parts in zip(*(column.to_pylist() for column in batch.columns)):
+                shares.setdefault(share, []).append(np.frombuffer(parts, PART))
+        while shares:
+            parts = np.concatenate(shares.popitem()[1])
+            ids, place = np.unique(parts["id"], return_inverse=True)
+            sums = [np.bincount(place, parts[name], len(ids)).astype(kind) for name, kind in PART[1:]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, *sums)], [name for name, _ in PART])
 
     sent = texts.mapInArrow(send, "bucket long, low binary, high binary, docs binary")
-    return sent.repartition("bucket").mapInArrow(score, "id long, n_words long, seen long, log_score double")
+    scored = sent.repartition("bucket").mapInArrow(score, "share long, parts binary")
+    return scored.repartition("share").mapInArrow(add_up, "id long, n_words long, seen long, log_score double")
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -120,8 +138,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     order = np.argsort(words)
     uses = top["uses"].to_numpy()[order]
     uses = np.append(uses, [total - int(uses.sum()), texts.count()])
-    parts = score_pairs(texts, words[order], uses, total // BUCKET_WORDS + 8)
-    sums = parts.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_words", "seen", "log_score")))
+    sums = score_pairs(texts, words[order], uses, total // BUCKET_WORDS + 8)
     found = texts.select("id").distinct().join(sums, "id", "left")
     return found.select(
         F.col("id").alias(id_col),

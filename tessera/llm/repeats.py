@@ -4,7 +4,8 @@ Every 50-byte window of a text belongs to the run of windows around it that
 share one anchor, the window's 16-byte string with the least hash.  Equal
 windows have equal anchors, so runs meet by anchor:
 
-1. Anchors that only one document has are set aside; the rest of its text is new.
+1. Copies of whole texts are settled.  Anchors that only one document has are set
+   aside; what lies around them is new.
 2. The runs of shared anchors are cut out and brought together by anchor.
 3. A multi-string Burrows-Wheeler transform of each collection is built column
    by column: every round inserts one more symbol of every run, from the last to
@@ -28,13 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow_text import mix, slices, utf8
+from tessera.llm.lineage import cut
 from tessera.sources.tables import read_table
 
 ANCHOR = 16
 #: A run of more windows, as in text that repeats itself, is cut.
 RUN_WINDOWS = 64
 NOTHING = 0xFF  # occurs in no UTF-8 text
-COLLECTION_BYTES = 4 << 20
+COLLECTION_BYTES = 1 << 19
 BUCKET_BYTES = 32 << 20
 
 
@@ -44,8 +46,11 @@ def find_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     if windows < 1:
         return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64))
     data = np.ascontiguousarray(data)
-    eight = np.ndarray(len(data) - 7, "<u8", data, 0, (1,))
-    least = mix(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eight[8:])
+    eight = np.ndarray(len(data) - 7, "<u8", data, 0, (1,))  # the eight bytes from each place on
+    least = eight[: len(data) - ANCHOR + 1]
+    for at in range(8, ANCHOR, 8):
+        at = min(at, ANCHOR - 8)
+        least = mix(least * np.uint64(0x9E3779B97F4A7C15) ^ eight[at : len(data) - ANCHOR + 1 + at])
     span, reach = length - ANCHOR + 1, 1
     while reach < span:
         step = min(reach, span - reach)
@@ -143,27 +148,25 @@ def shared_runs(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     return found.groupBy("id").agg(F.collect_list("run").alias("runs"))
 
 
-class Columns:
-    """Arrays that are rewritten as a whole each round, from one file to the next."""
+def merge_column(old: np.ndarray, new: np.ndarray, places: np.ndarray, folder: str) -> np.ndarray:
+    """Write a new file with the new symbols at ``places`` and the old ones, in order, everywhere else."""
+    size = len(old) + len(new)
+    stay = np.ones(size, bool)
+    stay[places] = False
+    with tempfile.TemporaryFile(dir=folder) as file:
+        file.truncate(size)
+        merged = np.memmap(file, np.uint8, "r+", shape=size)
+    merged[stay] = old
+    merged[places] = new
+    return merged
 
-    def __init__(self, folder: str) -> None:
-        self.folder, self.round = folder, 0
 
-    def merge(self, old: dict[str, np.ndarray], new: dict[str, np.ndarray], places: np.ndarray) -> dict[str, np.ndarray]:
-        """Put the new entries at ``places`` of the merged arrays and the old ones, in order, everywhere else."""
-        self.round += 1
-        size = len(places) + len(next(iter(old.values())))
-        stay = np.ones(size, bool)
-        stay[places] = False
-        out = {}
-        for name, column in old.items():
-            with tempfile.TemporaryFile(dir=self.folder) as file:
-                file.truncate(size * column.itemsize)
-                merged = np.memmap(file, column.dtype, "r+", shape=size)
-            merged[stay] = column
-            merged[places] = new[name]
-            out[name] = merged
-        return out
+def ranks(before: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes by the symbol in front of them, and for each suffix where the one with that symbol added stands."""
+    order = np.argsort(before, kind="stable")
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(count, count + len(order), dtype=np.int32)
+    return order, rank
 
 
 def sort_windows(strings: list[bytes], length: int, folder: str) -> tuple[np.ndarray, np.ndarray]:
@@ -171,41 +174,43 @@ def sort_windows(strings: list[bytes], length: int, folder: str) -> tuple[np.nda
 
     ``before`` is the transform: the symbol in front of each suffix, in the order of the suffixes.
     """
+    count = len(strings)
     sizes = np.array([len(s) for s in strings])
     data = np.frombuffer(b"".join(strings), np.uint8)
     ends = np.cumsum(sizes)
-    count = len(strings)
-    files = Columns(folder)
-    # Round 0 has the empty suffix of each string, in the order of the strings.
-    columns = {"before": data[ends - 1].copy(), "place": ends.astype(np.int32)}
+    # The first column has the empty suffix of each string, in the order of the strings.
+    before = data[ends - 1].copy()
+    active, at = np.arange(count), np.arange(count)
+    for done in range(1, int(sizes.max()) + 1):
+        # A suffix that gets a symbol in front comes after all that start with less, in the order of its old place.
+        at = ranks(before, count)[1][at]
+        following = np.where(sizes[active] > done, data[np.maximum(ends[active] - done - 1, 0)], NOTHING)
+        before = merge_column(before, following, at, folder)
+        left = sizes[active] > done
+        active, at = active[left], at[left]
+    before = np.array(before)
+    order, rank = ranks(before, count)
+    places = np.full(len(before), len(data), np.int64)
     active, at = np.arange(count), np.arange(count)
     for done in range(1, int(sizes.max()) + 1):
-        # A suffix that gets symbol c in front comes after all that start with less, in the order of its old place.
-        before = columns["before"]
-        order = np.argsort(before, kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        places = count + rank[at]
-        left = sizes[active] - done
-        following = np.where(left > 0, data[np.maximum(ends[active] - done - 1, 0)], NOTHING).astype(np.uint8)
-        new = {"before": following, "place": (ends[active] - done).astype(np.int32)}
-        by_place = np.argsort(places)
-        columns = files.merge(columns, {k: v[by_place] for k, v in new.items()}, places[by_place])
-        active, at = active[left > 0], places[left > 0]
-    before, place = np.array(columns["before"]), np.array(columns["place"])
-    order = np.argsort(before, kind="stable")[: len(before) - count]
+        at = rank[at]
+        places[at] = ends[active] - done
+        left = sizes[active] > done
+        active, at = active[left], at[left]
+    order = order[: len(before) - count]
     symbols = before[order]
-    differs = np.zeros(len(before), bool)
     fresh = np.r_[True, symbols[1:] != symbols[:-1]]
+    differs = np.zeros(len(before), bool)
     for _ in range(length):
         # Two neighbours that start alike still differ if anything between their remainders does.
         steps = np.cumsum(differs, dtype=np.int32)[order]
         differs[count:] = fresh
         differs[count + 1 :] |= steps[1:] != steps[:-1]
-    whole = ends[np.minimum(np.searchsorted(ends, place, "right"), count - 1)] - place >= length
-    whole[:count] = False  # the empty suffixes
+    rest = np.zeros(len(data) + 1, np.int64)
+    rest[:-1] = np.repeat(ends, sizes) - np.arange(len(data))
+    whole = rest[places] >= length
     group = np.cumsum(differs)[whole]
-    return place[whole], np.r_[True, group[1:] != group[:-1]] if len(group) else np.zeros(0, bool)
+    return places[whole], np.r_[True, group[1:] != group[:-1]] if len(group) else np.zeros(0, bool)
 
 
 def window_owners(strings: list[bytes], docs: np.ndarray, length: int, folder: str) -> list[np.ndarray]:
@@ -347,10 +352,15 @@ def remove_repeats(
     if length < ANCHOR:
         raise ValueError(f"length must be at least {ANCHOR}")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).where("id is not null")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    placed = texts.repartition("id")  # both joins below read this one shuffle
-    members = placed.join(shared_runs(texts, length, size // BUCKET_BYTES + 8), "id")
-    spans = settle_runs(cut_runs(members, length), length)
+    keys = cut(texts.select("id", F.octet_length("text").cast("long").alias("stop"), F.sha2("text", 256).alias("key")))
+    size = keys.agg(F.sum("stop")).first()[0] or 0
+    # A text that an earlier document has as a whole is settled, and has nothing that others lack.
+    firsts = keys.where(F.col("stop") >= length).groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    copies = keys.join(firsts.where("copies > 1"), "key").where("id > first").select("id", F.lit(0).cast("long").alias("start"), "stop")
+    placed = texts.repartition("id")  # all that follows reads this one shuffle
+    distinct = placed.join(copies.select("id"), "id", "left_anti")
+    members = distinct.join(shared_runs(distinct, length, size // BUCKET_BYTES + 8), "id")
+    spans = settle_runs(cut_runs(members, length), length).union(copies)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return keep_rest(placed.join(spans, "id", "left"), whole_characters).withColumnRenamed("id", id_col)
 
