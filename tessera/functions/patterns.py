@@ -32,7 +32,8 @@ SENTENCE_BREAK = r"(?<=[.!?])[ \t\r\n]+"
 
 # Word tokens, first match wins: letter/digit runs joined by '-', ':' or '.';
 # an apostrophe clitic; a hashtag; any other single non-space character.
-WORD_TOKEN = r"[\p{L}\p{Nd}]+(?:[-:.][\p{L}\p{Nd}]+)*|'[A-Za-z]+|#[A-Za-z0-9_]+|[^ \t\r\n]"
+# The quantifiers never give back what they took, so a chain of any length needs no deep recursion.
+WORD_TOKEN = r"[\p{L}\p{Nd}]++(?:[-:.][\p{L}\p{Nd}]++)*+|'[A-Za-z]+|#[A-Za-z0-9_]+|[^ \t\r\n]"
 
 # Characters deleted by the corpus-statistics normaliser (kept: ASCII letters, space, '.', '-').
 NOT_STAT_CHAR = r"[^a-zA-Z .-]"

@@ -38,8 +38,10 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, buckets: in
 
     Only the buckets that ``batch`` touches are read, merged and written as a
     new version; the others stay where they are.  The touched bucket numbers
-    (at most ``buckets`` of them) are the only values collected.
+    (at most ``buckets`` of them) are the only values collected.  ``buckets``
+    sets the layout of a new table; an existing one keeps its own.
     """
+    buckets = bucketed.bucket_count(spark, table) or buckets
     keyed = batch.select(*CORPUS_COLUMNS).withColumn("bucket", bucketed.bucket_of("path", buckets))
     touched = sorted(r.bucket for r in keyed.select("bucket").distinct().collect())
     if touched:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,9 +26,8 @@ def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     ``spark.checkpoint.dir`` (or a directory set with ``setCheckpointDir``) is
-    used as is.  Only a local-mode session, where every task runs on this
-    machine, may fall back to a fresh local temporary folder; on a cluster the
-    setting is required because executors cannot see a machine-local folder.
+    used as is.  Without it a folder of the warehouse serves, which all
+    executors share too.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
@@ -37,11 +35,8 @@ def checkpoint_base(spark: SparkSession) -> str:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
         return base.rstrip("/")
-    if sc.master.startswith("local"):
-        base = tempfile.mkdtemp(prefix="tessera-")
-        sc.setCheckpointDir(base)
-        return sc.getCheckpointDir() or base
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

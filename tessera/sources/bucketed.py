@@ -3,8 +3,8 @@
 Layout under the table folder:
 
 * ``v<number>/bucket=<b>/`` - Parquet files of the buckets written by that version.
-* ``_manifest/v<number>/`` - a tiny table ``bucket, folder`` naming, for every bucket,
-  the version folder that holds its current rows.
+* ``_manifest/v<number>/`` - a tiny table ``bucket, folder, buckets`` naming, for every
+  bucket, the version folder that holds its current rows, and the table's number of buckets.
 
 Spark writes ``_SUCCESS`` last, so a manifest without it (a failed write) is
 ignored and the previous version stays current.  Nothing is overwritten, so a
@@ -61,6 +61,13 @@ def manifest(spark: SparkSession, table: str) -> dict[int, str]:
     return {r.bucket: r.folder for r in rows}
 
 
+def bucket_count(spark: SparkSession, table: str) -> int | None:
+    """The number of buckets that the table was made with; ``None`` for a new table."""
+    done = versions(spark, table)
+    row = spark.read.parquet(f"{table}/_manifest/v{done[-1]:08d}").first() if done else None
+    return None if row is None else row["buckets"]
+
+
 def read_buckets(spark: SparkSession, table: str, buckets: list[int] | None = None) -> DataFrame | None:
     """Current rows of the given buckets (all when ``None``), or ``None`` if none exist."""
     current = manifest(spark, table)
@@ -78,6 +85,6 @@ def write_version(rows: DataFrame, table: str, buckets: int, touched: list[int])
     rows.write.mode("errorifexists").partitionBy("bucket").parquet(folder)
     written = {b: f"{folder}/bucket={b}" for b in touched}
     merged = {**current, **written}
-    entries = [(int(b), f) for b, f in sorted(merged.items())]
-    spark.createDataFrame(entries, "bucket int, folder string").coalesce(1).write.mode("errorifexists").parquet(
+    entries = [(int(b), f, buckets) for b, f in sorted(merged.items())]
+    spark.createDataFrame(entries, "bucket int, folder string, buckets int").coalesce(1).write.mode("errorifexists").parquet(
         f"{table}/_manifest/v{number:08d}")

@@ -114,3 +114,13 @@ def test_text_folder_gives_one_record_per_file_with_its_whole_text(spark, tmp_pa
         (tmp_path / name).write_bytes(text.encode("utf-8"))
     rows = {r.path.rsplit("/", 1)[-1]: r.body for r in read_text_folder(spark, str(tmp_path)).collect()}
     assert rows == files
+
+
+def test_a_merge_keeps_the_tables_own_number_of_buckets(spark, tmp_path):
+    table = str(tmp_path / "t")
+    many = [(f"p{i}", "c", f"old {i}", at(1), at(2)) for i in range(200)]
+    ingest.upsert_latest(spark, table, corpus(spark, many), buckets=16)
+    newer = [(f"p{i}", "c", "new", at(3), at(4)) for i in range(5)]
+    rows = ingest.upsert_latest(spark, table, corpus(spark, newer), buckets=64).collect()
+    assert sorted(r.path for r in rows) == sorted(f"p{i}" for i in range(200))
+    assert sum(r.body == "new" for r in rows) == 5

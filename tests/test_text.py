@@ -109,3 +109,12 @@ def test_sample_depends_only_on_keys_and_seed(spark):
     b = {r.sent_id for r in st.sample_rows(rows.repartition(7), 0.01, 10).collect()}
     assert a == b
     assert abs(len(a) - 200) <= 4 * (20000 * 0.01 * 0.99) ** 0.5 + 1
+
+
+def test_a_chain_of_any_length_is_one_token(spark):
+    from tessera.functions.patterns import WORD_TOKEN
+
+    chain = "-".join(["a"] * 100_000)
+    rows = spark.createDataFrame([(f"{chain} b-c. 10:30",)], "text string")
+    found = rows.select(F.regexp_extract_all("text", F.lit(WORD_TOKEN), F.lit(0)).alias("t")).first()["t"]
+    assert found == [chain, "b-c", ".", "10:30"]
