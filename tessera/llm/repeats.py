@@ -358,7 +358,8 @@ def remove_repeats(
     firsts = keys.where(F.col("stop") >= length).groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     copies = keys.join(firsts.where("copies > 1"), "key").where("id > first").select("id", F.lit(0).cast("long").alias("start"), "stop")
     placed = texts.repartition("id")  # all that follows reads this one shuffle
-    distinct = placed.join(copies.select("id"), "id", "left_anti")
+    # An anti-join would move in front of that shuffle and make it a second one.
+    distinct = placed.join(copies.select("id", F.lit(True).alias("copy")), "id", "left").where("copy is null").drop("copy")
     members = distinct.join(shared_runs(distinct, length, size // BUCKET_BYTES + 8), "id")
     spans = settle_runs(cut_runs(members, length), length).union(copies)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
