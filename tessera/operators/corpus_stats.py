@@ -7,12 +7,13 @@ a map-side partial step unless the function name says it estimates.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.hashing import stable_id, unit_interval
+from tessera.functions.hashing import stable_id
 from tessera.functions.text import normalize_for_stats, split_spaces
 
 
@@ -105,22 +106,19 @@ def top_terms_per_doc(weights: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def approx_document_frequency(token_docs: DataFrame, ndoc: Column, sample_docs: int = 20000,
-                              seed: int = 17) -> DataFrame:
-    """``token, df`` estimated from a hash sample of about ``sample_docs`` documents.
+def approx_document_frequency(token_docs: DataFrame, ndoc: Column, error: float = 0.01, buckets: int = 256) -> DataFrame:
+    """``token, df`` of the frequent tokens, estimated over all documents with frequent-items sketches.
 
-    Each document is kept when a hash of its path falls below
-    ``sample_docs / ndoc``.  A token's share of the sampled documents, times
-    ``ndoc``, estimates its df (a ratio estimator, so the random size of the
-    sample does not add error); its standard error is about
-    ``ndoc * sqrt(p * (1 - p) / sample_docs)``, at most
-    ``0.5 * ndoc / sqrt(sample_docs)``.  Below ``sample_docs`` documents the
-    sample is the whole corpus and the counts are exact.  Memory for the
-    aggregate grows with the sample's vocabulary, not the corpus's.
+    Tokens are dealt to ``buckets`` by hash, and each bucket counts its tokens
+    in one sketch of bounded size, merged map-side.  A sketch of ``m`` items is
+    off by at most ``3.5 / m`` of what it has counted, so ``m`` follows from the
+    fullest bucket and each df is within ``error * ndoc`` of the exact one.
+    Tokens with a df below that may be missing.
     """
-    fraction = F.least(F.lit(1.0), F.lit(float(sample_docs)) / ndoc.cast("double"))
-    sampled = token_docs.where(unit_interval(seed, "path") < fraction)
-    n_sampled = sampled.select(F.count("*")).scalar()
-    counts = document_frequency(sampled)
-    share = F.col("df").cast("double") / n_sampled.cast("double")
-    return counts.select("token", F.round(share * ndoc.cast("double")).cast("long").alias("df"))
+    tokens = token_docs.select(F.explode(F.array_distinct("tokens")).alias("token"))
+    tokens = tokens.withColumn("bucket", F.pmod(F.xxhash64("token"), F.lit(buckets)))
+    fullest = F.max("count") / F.first(ndoc)
+    per_document = tokens.groupBy("bucket").count().agg(fullest).first()[0] or 0.0
+    tracked = max(64, math.ceil(3.5 * per_document / error))
+    top = tokens.groupBy("bucket").agg(F.expr(f"approx_top_k(token, {tracked}, {tracked})").alias("top"))
+    return top.select(F.inline("top").alias("token", "df"))

@@ -19,48 +19,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import new_folder
 
 _UNBOUNDED = Window.unboundedPreceding
 
 # A key with more rows than this is cut into blocks of about this many rows.
 BLOCK_ROWS = 1_000_000
 
-# Most blocks one key can be cut into (quantiles computed per hot key).
-MAX_BLOCKS_PER_KEY = 256
+# Blocks that a block with too many rows is cut into at a time.
+FAN_OUT = 64
 
 
-def with_blocks(df: DataFrame, key: str, order_value: str, block_rows: int = BLOCK_ROWS,
-                max_blocks: int = MAX_BLOCKS_PER_KEY) -> DataFrame:
+def with_blocks(df: DataFrame, key: str, order_value: str, block_rows: int = BLOCK_ROWS, fan_out: int = FAN_OUT) -> DataFrame:
     """Adds ``_blk``: a block number that rises with ``order_value`` within each key.
 
-    Keys with at most ``block_rows`` rows are one block (0).  A hot key is cut
-    at approximate quantiles of ``order_value``, computed only for the hot
-    keys; equal values always share a block.  The block depends only on the
-    data, so every branch of a plan that recomputes it gets the same number.
-
-    The hot keys are collected: each has more than ``block_rows`` rows, so
-    there are at most ``rows / block_rows`` of them.  With none, the plan is a
-    plain projection.
+    Each key starts as one block.  Blocks of more than ``block_rows`` rows are
+    cut at approximate quantiles of ``order_value``, again and again until none
+    is left that can be cut; equal values always share a block.  The bounds of
+    each level are stored, so every branch of a plan gets the same numbers.
+    There are at most ``rows / block_rows`` bounds lists a level; whether they
+    are broadcast is left to the planner, which knows their stored size.
     """
-    counts = df.groupBy(key).agg(F.count("*").alias("_n"))
-    hot_rows = counts.where(F.col("_n") > block_rows).select(
-        key, F.least(F.lit(max_blocks), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("_nb")).collect()
-    if not hot_rows:
-        return df.withColumn("_blk", F.lit(0))
-    key_type = df.schema[key].dataType.simpleString()
-    hot = df.sparkSession.createDataFrame(hot_rows, f"{key} {key_type}, _nb int")
-    probs = [i / max_blocks for i in range(1, max_blocks)]
-    quantiles = df.join(F.broadcast(hot), key).groupBy(key, "_nb").agg(
-        F.percentile_approx(order_value, probs, 10 * max_blocks * 100).alias("_q"))
-    # Keep every (max_blocks / _nb)-th quantile so the key gets about _nb blocks.
-    bounds = quantiles.select(
-        key,
-        F.array_distinct(F.filter(F.col("_q"), lambda q, i: (i + 1) % F.greatest(F.lit(1), F.floor(
-            F.lit(max_blocks) / F.col("_nb"))) == 0)).alias("_bounds"),
-    )
-    tagged = df.join(F.broadcast(bounds), key, "left")
-    blk = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col(order_value))), F.lit(0))
-    return tagged.withColumn("_blk", blk.cast("int")).drop("_bounds")
+    df = df.withColumn("_blk", F.lit(0).cast("long"))
+    probs = [i / fan_out for i in range(1, fan_out)]
+    while True:
+        large = df.groupBy(key, "_blk").agg(F.count("*").alias("_n"), F.min(order_value).alias("_low"))
+        large = large.where(F.col("_n") > block_rows)
+        if large.isEmpty():
+            return df
+        cuts = df.join(large, [key, "_blk"]).groupBy(key, "_blk", "_n", "_low").agg(
+            F.percentile_approx(order_value, probs, 100 * fan_out).alias("_q"),
+            F.min(F.when(F.col(order_value) > F.col("_low"), F.col(order_value))).alias("_next"))
+        # A block gets about as many parts as it has multiples of block_rows, by every so many quantiles.
+        step = F.greatest(F.lit(1), F.floor(F.lit(fan_out) / F.ceil(F.col("_n") / F.lit(block_rows))))
+        bounds = F.array_distinct(F.filter("_q", lambda q, i: ((i + 1) % step == 0) & (q > F.col("_low"))))
+        # Where most rows share the lowest value, all others are cut off from it.
+        bounds = F.when(F.size(bounds) > 0, bounds).otherwise(F.array_compact(F.array("_next")))
+        folder = new_folder(df.sparkSession, "sequence-blocks")
+        cuts.select(key, "_blk", bounds.alias("_bounds")).where(F.size("_bounds") > 0).write.parquet(folder)
+        stored = df.sparkSession.read.parquet(folder)
+        if stored.isEmpty():
+            return df
+        part = F.coalesce(F.size(F.filter("_bounds", lambda bound: bound <= F.col(order_value))), F.lit(0))
+        df = df.join(stored, [key, "_blk"], "left").withColumn("_blk", F.col("_blk") * fan_out + part).drop("_bounds")
 
 
 def ordered_steps(steps: DataFrame, key: str = "seq_id", order: Sequence[str] = ("ts", "step_id"),

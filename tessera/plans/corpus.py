@@ -122,13 +122,11 @@ def collection_stopwords(spark: SparkSession, tables_dir: str, pct: int = 50) ->
     )
 
 
-def approx_stopwords_by_df(spark: SparkSession, tables_dir: str, pct: int = 50,
-                           sample_docs: int = 20000) -> DataFrame:
-    """Stop words from document frequencies estimated on a hash sample of documents."""
+def approx_stopwords_by_df(spark: SparkSession, tables_dir: str, pct: int = 50, error: float = 0.01) -> DataFrame:
+    """Stop words by document frequencies that sketches estimate to within ``error`` of all documents."""
     docs = _token_docs(spark, tables_dir)
     ndoc = cs.document_count(docs)
-    est = cs.approx_document_frequency(docs, ndoc, sample_docs=sample_docs)
-    return est.where(F.col("df") * 100 > ndoc * int(pct))
+    return cs.approx_document_frequency(docs, ndoc, error).where(F.col("df") * 100 > ndoc * int(pct))
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

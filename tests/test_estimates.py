@@ -1,7 +1,8 @@
 """Accuracy of the estimating jobs against exact answers."""
 
-import math
+from pyspark.sql import functions as F
 
+from tessera.operators import corpus_stats as cs
 from tessera.plans import corpus
 from tests.oracle import duck_rows
 
@@ -17,18 +18,17 @@ def test_approx_stopwords_meet_the_allowed_error(spark, sf001):
     assert all(abs(df - exact[t][0]) <= 0.02 * ndoc for t, df in got.items())
 
 
-def test_sampled_document_frequencies_stay_within_their_standard_error(spark, data_root):
-    import os
-
-    d = os.path.join(data_root, "sf0.1")
-    exact = {t: (df, n) for t, df, n in duck_rows(d, EXACT_DF_SQL)}
-    ndoc = next(iter(exact.values()))[1]
-    m = 800
-    got = {r.token: r.df for r in corpus.approx_stopwords_by_df(spark, d, pct=30, sample_docs=m).collect()}
-    assert got
-    for t, est in got.items():
-        p = exact[t][0] / ndoc
-        assert abs(est - exact[t][0]) <= 5 * math.sqrt(p * (1 - p) / m) * ndoc + 1
+def test_sketches_smaller_than_the_vocabulary_stay_within_their_error(spark):
+    # Made-up documents: 50,000 with 20 words that no other document has, and three shared by 60, 40 and 5 %.
+    shared = [F.when(F.col("id") % 100 < pct, F.lit(f"in{pct}")) for pct in (60, 40, 5)]
+    rare = F.transform(F.sequence(F.lit(0), F.lit(19)), lambda i: F.concat_ws("-", F.col("id"), i))
+    docs = spark.range(50_000).select(F.concat(rare, F.array_compact(F.array(*shared))).alias("tokens"))
+    found = cs.approx_document_frequency(docs, F.lit(50_000), error=0.01, buckets=4).collect()
+    assert len(found) < 100_000
+    got = {r.token: r.df for r in found}
+    for pct in (60, 40, 5):
+        assert abs(got[f"in{pct}"] - pct * 500) <= 500
+    assert all(df <= 500 for token, df in got.items() if "-" in token)
 
 
 VOCAB_SQL = "WITH " + corpus.DOCS_CTE_SQL + """

@@ -56,5 +56,5 @@ def test_id_join_after_range_placement_adds_no_exchange(spark, sf0001):
 def test_hot_sequences_are_windowed_by_block(spark, sf0001):
     steps = read_table(spark, sf0001, "step_log")
     plan = plan_of(sq.ordered_steps(steps, block_rows=50))
-    specs = re.findall(r"\], \[(seq_id#\d+L(?:, _blk#\d+)?)\]", plan)
+    specs = re.findall(r"\], \[(seq_id#\d+L(?:, _blk#\d+L)?)\]", plan)
     assert any("_blk" in s for s in specs), plan

@@ -36,6 +36,15 @@ def positioned(spark, seqs, block_rows, copies=()):
     return sq.ordered_steps(steps_of(spark, seqs, copies), block_rows=block_rows)
 
 
+def test_hot_sequences_are_cut_until_every_block_is_small(spark):
+    rows = spark.range(5000).select(F.lit(1).alias("seq_id"), F.greatest("id", F.lit(500)).alias("at"))
+    blocks = sq.with_blocks(rows, "seq_id", "at", block_rows=50, fan_out=4).groupBy("_blk").agg(
+        F.count("*").alias("n"), F.min("at").alias("low"), F.max("at").alias("high")).orderBy("_blk").collect()
+    assert sum(b.n for b in blocks) == 5000
+    assert all(b.n <= 50 or b.low == b.high == 500 for b in blocks)
+    assert all(a.high < b.low for a, b in zip(blocks, blocks[1:]))
+
+
 def test_last_and_penultimate(spark):
     s = steps_of(spark, {1: "112358", 2: "x"})
     last = {r.seq_id: r.symbol for r in sq.seq_last(s).collect()}
