@@ -17,6 +17,15 @@ from tessera.sources.tables import read_table
 
 DIMENSIONS = ("source", "lang", "topic")
 
+# Cells that one task scales faster than a shuffle would spread them.
+SMALL_TABLE = 100_000
+
+
+def gathered(cells: DataFrame) -> DataFrame:
+    """Store the cells; a small table goes to one partition, where windows and joins need no shuffle."""
+    cells = cut(cells)
+    return cells.coalesce(1) if cells.count() <= SMALL_TABLE else cells
+
 
 def tempered_shares(cells: DataFrame, dims: tuple[str, ...], exponent: float) -> DataFrame:
     """Add ``target_<dim>`` for each dimension: its values' token shares to the power of ``exponent``, summing to 1."""
@@ -41,7 +50,7 @@ def rake(cells: DataFrame, dims: tuple[str, ...], max_rounds: int = 30, toleranc
         for dim in dims:
             held = F.sum("weight").over(Window.partitionBy(dim))
             cells = cells.withColumn("weight", F.when(F.col("weight") > 0, F.col("weight") * F.col(f"target_{dim}") / held).otherwise(0.0))
-        cells = cut(cells)
+        cells = gathered(cells)
         sums = cells.where("weight > 0").groupBy(dims[0]).agg(F.sum("weight").alias("is"), F.first(f"target_{dims[0]}").alias("aim"))
         off = sums.agg(F.sum(F.abs(F.col("is") - F.col("aim")))).first()[0]
         if off is None or off <= tolerance:
@@ -69,7 +78,7 @@ def mix_documents(
     """
     docs = docs.withColumn("n_tokens", F.coalesce(tokens, F.lit(0)).cast("long"))
     cells = docs.groupBy(*dims).agg(F.sum("n_tokens").alias("tokens"))
-    cells = rake(tempered_shares(cut(cells), dims, exponent), dims).where("tokens > 0")
+    cells = rake(tempered_shares(gathered(cells), dims, exponent), dims).where("tokens > 0")
     cells = cells.withColumn("factor", F.col("weight") / F.col("tokens"))
     full = cells.agg(F.expr(f"percentile(factor, {1 - shortfall}, tokens)")).first()[0]
     chances = cells.select(
