@@ -246,6 +246,25 @@ def seq_pack(encoded: DataFrame) -> DataFrame:
                           F.array_repeat(F.col("symbol"), F.col("run_len").cast("int")).alias("symbols"))
 
 
+def state_transitions(runs: DataFrame) -> DataFrame:
+    """``from_symbol, to_symbol, transitions, share, mean_stay_seconds`` over all sequences.
+
+    Each run is joined to the one after it on ``(seq_id, run_id)``, which
+    spreads a long sequence over many tasks.  ``share`` is the part of the
+    moves out of ``from_symbol``; a stay lasts from the first step of a run to
+    the first step of the next.  Null is a symbol like any other.
+    """
+    starts = runs.where("run_start").select("seq_id", "run_id", F.col("symbol").alias("from_symbol"), F.col("ts").alias("since"))
+    entered = starts.select("seq_id", (F.col("run_id") - 1).alias("run_id"), F.col("from_symbol").alias("to_symbol"),
+                            F.col("since").alias("until"))
+    stay = F.timestamp_diff("MICROSECOND", F.col("since"), F.col("until"))
+    moves = starts.join(entered, ["seq_id", "run_id"]).groupBy("from_symbol", "to_symbol").agg(
+        F.count("*").alias("transitions"), (F.avg(stay) / 1e6).alias("mean_stay_seconds"))
+    leaving = F.sum("transitions").over(Window.partitionBy("from_symbol"))
+    return moves.select("from_symbol", "to_symbol", "transitions", (F.col("transitions") / leaving).alias("share"),
+                        "mean_stay_seconds")
+
+
 # --- Decoding stored runs --------------------------------------------------------------------
 
 # Values produced from one chunk of a run; long runs are cut into chunks that

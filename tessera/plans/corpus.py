@@ -122,6 +122,23 @@ def collection_stopwords(spark: SparkSession, tables_dir: str, pct: int = 50) ->
     )
 
 
+def collection_stopword_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each pair of collections, how many learned stop words they share.
+
+    ``collection_a, collection_b, words_a, words_b, shared``; pairs without a
+    shared word are kept.  The pairs are those of collection names, not of rows.
+    """
+    words = collection_stopwords(spark, tables_dir).select("collection", "token")
+    names = _token_docs(spark, tables_dir, keep=["collection"]).where("collection IS NOT NULL").select("collection").distinct()
+    sizes = names.join(words, "collection", "left").groupBy("collection").agg(F.count("token").alias("words"))
+    a, b = (sizes.toDF(f"collection_{side}", f"words_{side}") for side in "ab")
+    held = [words.select("token", F.col("collection").alias(f"collection_{side}")) for side in "ab"]
+    shared = held[0].join(held[1], "token").where("collection_a < collection_b")
+    shared = shared.groupBy("collection_a", "collection_b").agg(F.count("*").alias("shared"))
+    pairs = a.join(b, F.col("collection_a") < F.col("collection_b")).join(shared, ["collection_a", "collection_b"], "left")
+    return pairs.select("collection_a", "collection_b", "words_a", "words_b", F.coalesce("shared", F.lit(0)).alias("shared"))
+
+
 def approx_stopwords_by_df(spark: SparkSession, tables_dir: str, pct: int = 50, error: float = 0.01) -> DataFrame:
     """Stop words by document frequencies that sketches estimate to within ``error`` of all documents."""
     docs = _token_docs(spark, tables_dir)
@@ -241,6 +258,13 @@ cf AS (SELECT collection, token, count(DISTINCT path) AS df FROM occ GROUP BY co
 SELECT cf.collection, cf.token, cf.df, nd.ndoc FROM cf JOIN nd USING (collection)
 WHERE cf.df * 100 > nd.ndoc * 50"""
 
+COLLECTION_STOPWORD_OVERLAP_SQL = f"""WITH sw AS ({COLLECTION_STOPWORDS_SQL}), {DOCS_CTE_SQL},
+n AS (SELECT d.collection, count(sw.token) AS words FROM (SELECT DISTINCT collection FROM docs) d
+      LEFT JOIN sw ON sw.collection = d.collection WHERE d.collection IS NOT NULL GROUP BY d.collection)
+SELECT a.collection AS collection_a, b.collection AS collection_b, a.words AS words_a, b.words AS words_b,
+  (SELECT count(*) FROM sw x JOIN sw y USING (token) WHERE x.collection = a.collection AND y.collection = b.collection) AS shared
+FROM n a JOIN n b ON a.collection < b.collection"""
+
 STEMMED_TOKENS_SQL = f"""WITH {DOCS_CTE_SQL}
 SELECT path, CAST(pos AS INTEGER) AS pos, token,
   regexp_replace(regexp_replace(token, 'ing$', ''), 'ed$', '') AS stem FROM occ"""

@@ -105,6 +105,11 @@ def sequence_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("*").alias("n_runs"), F.avg("run_len").alias("mean_run_len"), F.max("run_len").alias("max_run_len"))
 
 
+def state_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each symbol gives way to each other one, and how long it lasted before."""
+    return sq.state_transitions(_runs(spark, tables_dir))
+
+
 def seq_rle_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sq.rle_decode(read_table(spark, tables_dir, "encoded_runs"))
 
@@ -170,6 +175,14 @@ COMPRESSED_SQL = _steps_sql("SELECT seq_id, run_id AS pos, step_id, symbol FROM
 RLE_SQL = _steps_sql("SELECT seq_id, run_id, run_len, symbol FROM enc")
 RUN_STATS_SQL = _steps_sql("""
 SELECT symbol, count(*) AS n_runs, avg(run_len) AS mean_run_len, max(run_len) AS max_run_len FROM enc GROUP BY symbol""")
+STATE_TRANSITIONS_SQL = _steps_sql("""
+SELECT from_symbol, to_symbol, count(*) AS transitions,
+  count(*) / sum(count(*)) OVER (PARTITION BY from_symbol) AS share,
+  avg(epoch_us(until) - epoch_us(since)) / 1e6 AS mean_stay_seconds
+FROM (
+  SELECT symbol AS from_symbol, ts AS since, lead(symbol) OVER w AS to_symbol, lead(ts) OVER w AS until
+  FROM r WHERE run_start WINDOW w AS (PARTITION BY seq_id ORDER BY run_id))
+WHERE until IS NOT NULL GROUP BY from_symbol, to_symbol""")
 PACKED_SQL = _steps_sql("SELECT seq_id, run_id, list_transform(range(run_len), lambda i: symbol) AS symbols FROM enc")
 
 RLE_DECODED_SQL = """

@@ -114,3 +114,11 @@ def test_bad_parameters_fail_before_reading(spark):
                  lambda: sq.seq_split(p, -1), lambda: sq.seq_slice(p, 4, 2), lambda: sq.seq_remove_at(p, -1)):
         with pytest.raises(ValueError):
             call()
+
+
+def test_state_transitions(spark, block_rows):
+    p = positioned(spark, {1: "aaaabccaadeeee", 2: "a__a"}, block_rows)
+    got = {(r.from_symbol, r.to_symbol): (r.transitions, round(r.share, 3), r.mean_stay_seconds)
+           for r in sq.state_transitions(p).collect()}
+    assert got == {("a", "b"): (1, 0.333, 240), ("b", "c"): (1, 1, 60), ("c", "a"): (1, 1, 120), ("a", "d"): (1, 0.333, 120),
+                   ("d", "e"): (1, 1, 60), ("a", None): (1, 0.333, 60), (None, "a"): (1, 1, 120)}
