@@ -2,16 +2,16 @@
 
 A word that follows another as it does in some other document scores the share
 of such pairs among the first word's uses; else it scores 0.4 times its own share
-of all words.  The most frequent words form the vocabulary, all others count as
-one unknown word.  The count tables are partitioned by a hash of the word pair.
-The documents' pairs travel to the same partitions, packed in arrays, where they
-are counted and scored at once, and each document's parts are summed.
+of all words.  All words and all word pairs are counted, by 64-bit hash.
+
+Documents are dealt into blocks.  Each block counts its own words and pairs, so
+that even the most frequent pair travels once per block.  The blocks' counts are
+summed by ranges of the hash, and each block gets the sums of what it holds and
+scores its documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,104 +21,104 @@ from tessera.llm.arrow_text import mix, slices, utf8, word_hashes
 from tessera.llm.lineage import cut
 from tessera.sources.tables import read_table
 
-#: The vocabulary is held by every task; two ids fit in 34 bits.
-MAX_WORDS = (1 << 17) - 2
 BACKOFF = 0.4
-BUCKET_WORDS = 2_000_000
-PART = [("id", np.int64), ("n_words", np.int64), ("seen", np.int64), ("log_score", np.float64)]
+BLOCK_BYTES = 12 << 20
+#: Stands before the first word of each text.
+START = np.uint64(0)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as all their first bytes, then all second ones and so on; the zeros of small numbers compress well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word`` (its hash) and ``uses`` over all texts, with one row per word and task to begin with."""
+def read_words(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of a block its document's id, the hash of the word before it and its own."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
+    for batch in (part for whole in block.to_batches() for part in slices(whole, "text")):
+        hashes, firsts = word_hashes(*utf8(batch.column("text")))
+        counts = np.diff(firsts)
+        before = np.roll(hashes, 1)
+        before[firsts[:-1][counts > 0]] = START
+        found.append((np.repeat(batch.column("id").to_numpy(), counts), before, hashes))
+    ids, before, hashes = (np.concatenate(c) for c in zip(*found))
+    return ids, before, hashes
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, uses = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in (part for whole in batches for part in slices(whole, "text")):
-            new, counts = np.unique(word_hashes(*utf8(batch.column("text")))[0], return_counts=True)
-            merged, place = np.unique(np.concatenate([words, new]), return_inverse=True)
-            uses = np.bincount(place, np.concatenate([uses, counts]), len(merged)).astype(np.int64)
-            words = merged
-        for at in range(0, len(words), 100_000):
-            columns = [pa.array(words[at : at + 100_000].view(np.int64)), pa.array(uses[at : at + 100_000])]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "uses"])
 
-    return texts.select("text").mapInArrow(run, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+def pair_keys(before: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return mix(mix(before + np.uint64(1)) + hashes)
 
 
-def score_pairs(texts: DataFrame, words: np.ndarray, uses: np.ndarray, buckets: int) -> DataFrame:
-    """``id``, ``n_words``, ``seen`` (pairs that another document has) and ``log_score`` of each text with words.
+def count_block(block: pa.Table, ranges: int) -> pa.Table:
+    """The words and pairs of a block, each once: sorted ``keys`` (as differences) and ``uses`` for each ``range`` of the hash."""
+    _, before, hashes = read_words(block)
+    keys, uses = np.unique(np.concatenate([hashes, pair_keys(before, hashes)]), return_counts=True)
+    edges = np.searchsorted(keys >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64) * np.uint64(-(-(1 << 32) // ranges)))
+    taken = np.flatnonzero(np.diff(edges)).tolist()
+    parts = [slice(edges[k], edges[k + 1]) for k in taken]
+    columns = {
+        "range": pa.array(taken, pa.int64()),
+        "block": pa.array([block.column("block")[0].as_py()] * len(taken), pa.int64()),
+        "keys": pa.array([pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
+        "uses": pa.array([pack(uses[part]) for part in parts], pa.binary()),
+    }
+    return pa.table(columns)
 
-    ``words`` are sorted hashes; ``uses`` also has the unknown word and the place before a text.
+
+def sum_range(counts: pa.Table) -> pa.Table:
+    """For each block the ``uses`` in all blocks of the keys that it sent, in their order."""
+    keys = [np.cumsum(unpack(k).view(np.uint64), dtype=np.uint64) for k in counts.column("keys").to_pylist()]
+    uses = np.concatenate([unpack(u) for u in counts.column("uses").to_pylist()])
+    place = np.unique(np.concatenate(keys), return_inverse=True)[1]
+    sums = np.zeros(int(place.max()) + 1, np.int64)
+    np.add.at(sums, place, uses)
+    answers = np.split(sums[place], np.cumsum([len(k) for k in keys])[:-1])
+    return counts.select(["block", "range"]).append_column("uses", pa.array([pack(a) for a in answers], pa.binary()))
+
+
+def score_block(block: pa.Table, sums: pa.Table, n_texts: int) -> pa.Table:
+    """``id``, ``n_words``, ``seen`` and ``log_score`` of each document with words.
+
+    Words that back off lack the division by the number of all words.
     """
-    unknown, start = len(words), len(words) + 1
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
-            hashes, firsts = word_hashes(*utf8(batch.column("text")))
-            places = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
-            ids = np.where(words[places] == hashes, places, unknown) if len(words) else np.full(len(hashes), unknown)
-            before = np.r_[start, ids[:-1]] if len(ids) else ids
-            counts = np.diff(firsts)
-            before[firsts[:-1][counts > 0]] = start
-            pairs = before.astype(np.uint64) << np.uint64(17) | ids.astype(np.uint64)
-            docs = np.repeat(batch.column("id").to_numpy(), counts)
-            bucket = (mix(pairs) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = []
-            for k in np.flatnonzero(np.diff(edges)).tolist():
-                part = order[edges[k] : edges[k + 1]]
-                low, high = pairs[part].astype(np.uint32), (pairs[part] >> np.uint64(32)).astype(np.uint8)
-                rows.append((k, low.tobytes(), high.tobytes(), docs[part].tobytes()))
-            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
-            columns = zip(*rows) if rows else [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "low", "high", "docs"])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-        for batch in batches:
-            for bucket, low, high, docs in zip(*(column.to_pylist() for column in batch.columns)):
-                pairs = np.frombuffer(high, np.uint8).astype(np.uint64) << np.uint64(32) | np.frombuffer(low, np.uint32)
-                sent.setdefault(bucket, []).append((pairs, np.frombuffer(docs, np.int64)))
-        while sent:
-            pairs, docs = (np.concatenate(c) for c in zip(*sent.popitem()[1]))
-            order = np.lexsort((docs, pairs))
-            pairs, docs = pairs[order], docs[order]
-            new_pair = np.r_[True, pairs[1:] != pairs[:-1]]
-            new_use = new_pair | np.r_[True, docs[1:] != docs[:-1]]
-            uses_at = np.flatnonzero(new_use)
-            own = np.diff(np.append(uses_at, len(pairs)))
-            pair_at = np.flatnonzero(new_pair)
-            total = np.diff(np.append(pair_at, len(pairs)))[np.cumsum(new_pair)[uses_at] - 1]
-            pairs, docs, others = pairs[uses_at], docs[uses_at], total - own
-            first, second = (pairs >> np.uint64(17)).astype(np.int64), (pairs & np.uint64((1 << 17) - 1)).astype(np.int64)
-            with np.errstate(divide="ignore"):
-                known, backed = np.log(others / uses[first]), np.log(BACKOFF * uses[second] / uses[:start].sum())
-            scores = np.where(others > 0, known, backed) * own
-            ids, place = np.unique(docs, return_inverse=True)
-            sums = [np.bincount(place, w, len(ids)) for w in (own, own * (others > 0), scores)]
-            found = np.rec.fromarrays([ids, *sums], dtype=PART)
-            share = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(share, kind="stable")
-            edges = np.searchsorted(share[order], np.arange(buckets + 1))
-            taken = np.flatnonzero(np.diff(edges)).tolist()
-            blobs = [found[order[edges[k] : edges[k + 1]]].tobytes() for k in taken]
-            yield pa.RecordBatch.from_arrays([pa.array(taken, pa.int64()), pa.array(blobs, pa.binary())], ["share", "parts"])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for share, parts in zip(*(column.to_pylist() for column in batch.columns)):
-                shares.setdefault(share, []).append(np.frombuffer(parts, PART))
-        while shares:
-            parts = np.concatenate(shares.popitem()[1])
-            ids, place = np.unique(parts["id"], return_inverse=True)
-            sums = [np.bincount(place, parts[name], len(ids)).astype(kind) for name, kind in PART[1:]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, *sums)], [name for name, _ in PART])
-
-    sent = texts.mapInArrow(send, "bucket long, low binary, high binary, docs binary")
-    scored = sent.repartition("bucket").mapInArrow(score, "share long, parts binary")
-    return scored.repartition("share").mapInArrow(add_up, "id long, n_words long, seen long, log_score double")
+    ids, before, hashes = read_words(block)
+    docs, doc = np.unique(ids, return_inverse=True)
+    keys = np.unique(np.concatenate([hashes, pairs := pair_keys(before, hashes)]))
+    uses = np.concatenate([np.zeros(0, np.int64), *(unpack(u) for u in sums.sort_by("range").column("uses").to_pylist())])
+    place = np.searchsorted(keys, pairs)
+    _, at, own = np.unique(doc.astype(np.uint64) << np.uint64(32) | place.astype(np.uint64), return_index=True, return_counts=True)
+    others = uses[place[at]] - own
+    seen = others > 0
+    word = np.where(seen, before[at], hashes[at])
+    starts = word == START
+    word_uses = np.where(starts, n_texts, uses[np.searchsorted(keys, np.where(starts, hashes[at], word))])
+    scores = own * np.log(np.where(seen, others / word_uses, BACKOFF * word_uses))
+    n_words, n_seen, log_score = (np.bincount(doc[at], w, len(docs)) for w in (own, own * seen, scores))
+    columns = {"id": docs, "n_words": n_words.astype(np.int64), "seen": n_seen.astype(np.int64), "log_score": log_score}
+    return pa.table(columns)
+
+
+def score_pairs(texts: DataFrame) -> DataFrame:
+    """``id``, ``n_words``, ``seen`` (pairs that another document has) and ``log_score`` of each text with words."""
+    n_texts, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    blocks = (size or 0) // BLOCK_BYTES + 8
+    # Both the counts and the scores read this one shuffle.
+    placed = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).repartition("block")
+    counts = placed.groupBy("block").applyInArrow(
+        lambda block: count_block(block, blocks), "range long, block long, keys binary, uses binary"
+    )
+    sums = counts.groupBy("range").applyInArrow(sum_range, "block long, range long, uses binary")
+    scored = placed.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
+        lambda block, found: score_block(block, found, n_texts), "id long, n_words long, seen long, log_score double"
+    )
+    scored = cut(scored)
+    total = scored.agg(F.sum("n_words")).first()[0] or 1
+    backed_off = F.col("n_words") - F.col("seen")
+    return scored.withColumn("log_score", F.col("log_score") - backed_off * F.log(F.lit(float(total))))
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -131,15 +131,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Ids are integers; rows with one id are scored as one document.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    counts = cut(count_words(texts))
-    total = counts.agg(F.sum("uses")).first()[0] or 0
-    top = counts.orderBy(F.desc("uses"), "word").limit(MAX_WORDS).toArrow()
-    words = top["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    uses = top["uses"].to_numpy()[order]
-    uses = np.append(uses, [total - int(uses.sum()), texts.count()])
-    sums = score_pairs(texts, words[order], uses, total // BUCKET_WORDS + 8)
-    found = texts.select("id").distinct().join(sums, "id", "left")
+    found = texts.select("id").distinct().join(score_pairs(texts), "id", "left")
     return found.select(
         F.col("id").alias(id_col),
         F.coalesce("n_words", F.lit(0)).alias("n_words"),

@@ -97,6 +97,15 @@ def test_backoff_scores(docs, texts):
             assert row.mean_log_score is None
 
 
+def test_backoff_scores_know_every_word(spark):
+    """Made-up words: many that two documents share, and two documents of words that nothing else has."""
+    common = " ".join(f"w{k}" for k in range(140_000))
+    rows = [(1, common), (2, common), (3, " ".join(f"x{k}" for k in range(500))), (4, " ".join(f"y{k}" for k in range(500)))]
+    found = {r.doc_id: r for r in language_model.backoff_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[k].seen_share for k in (1, 2, 3, 4)] == [1, 1, 0, 0]
+    assert found[3].mean_log_score == pytest.approx(math.log(0.4 / 281_000))
+
+
 def test_pieces(docs, texts):
     path = pieces.default_model()
     library = sentencepiece.SentencePieceProcessor(model_file=path)
