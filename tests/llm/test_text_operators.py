@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -106,6 +107,13 @@ def test_backoff_scores_know_every_word(spark):
     assert found[3].mean_log_score == pytest.approx(math.log(0.4 / 281_000))
 
 
+def test_a_frequent_pair_travels_once_per_block():
+    block = pa.table({"id": range(1000), "text": ["so it goes so it goes"] * 1000, "block": [0] * 1000})
+    counts = language_model.count_block(block, 4).to_pylist()
+    uses = sorted(n for row in counts for n in language_model.unpack(row["uses"]).tolist())
+    assert uses == [1000, 1000, 2000, 2000, 2000, 2000, 2000]
+
+
 def test_pieces(docs, texts):
     path = pieces.default_model()
     library = sentencepiece.SentencePieceProcessor(model_file=path)
