@@ -62,6 +62,24 @@ def test_jaccard_components(docs, texts, monkeypatch, block):
     assert rows == {3 * k + 1: (len(s), 3 * g + 1) for k, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_no_task_holds_a_large_family(spark, monkeypatch):
+    """Made-up pages of one template that share half their text and don't link, but for two."""
+    template = " ".join(f"t{k}" for k in range(100))
+    pages = [f"{template} " + " ".join(f"p{n}x{k}" for k in range(100)) for n in range(40)]
+    rows = [*enumerate(pages), (40, f"{pages[7]} more")]
+    search, most = jaccard.search_blocks, []
+
+    def watched(members, *rest):
+        most.append(max((r["count"] for r in members.groupBy("family", "block").count().collect()), default=0))
+        return search(members, *rest)
+
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 1000)
+    monkeypatch.setattr(jaccard, "search_blocks", watched)
+    found = jaccard.jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: 7 if k == 40 else k for k in range(41)}
+    assert len(most) == 2 and max(most) <= 20
+
+
 def test_repeats(docs, texts):
     seen, expected = {}, {}
     for k, text in enumerate(texts):
