@@ -6,7 +6,9 @@ windows have equal anchors, so runs meet by anchor:
 
 1. Copies of whole texts are settled.  Anchors that only one document has are set
    aside; what lies around them is new.
-2. The runs of shared anchors are cut out and brought together by anchor.
+2. The runs of shared anchors are cut out and brought together by anchor.  Those
+   of very frequent anchors are cut into single windows, which meet by a hash of
+   the whole window instead, so that no anchor's surroundings pile up in one task.
 3. A multi-string Burrows-Wheeler transform of each collection is built column
    by column: every round inserts one more symbol of every run, from the last to
    the first, in one sequential pass from one file to the next.  Common prefixes
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,9 @@ RUN_WINDOWS = 64
 NOTHING = 0xFF  # occurs in no UTF-8 text
 COLLECTION_BYTES = 1 << 19
 BUCKET_BYTES = 32 << 20
+#: An anchor is frequent if this many texts have it among one in ``SAMPLE``.
+FREQUENT = 100
+SAMPLE = 64
 
 
 def find_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -225,7 +231,24 @@ def window_owners(strings: list[bytes], docs: np.ndarray, length: int, folder: s
     return [least[end - size : end - length + 1] for end, size in zip(ends.tolist(), sizes.tolist())]
 
 
-def cut_runs(members: DataFrame, length: int) -> DataFrame:
+def frequent_anchors(texts: DataFrame, length: int) -> frozenset[int]:
+    """Anchors of very many texts, judged by a sample; which ones are found has no influence on what is a repeat."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            text, _, _, anchors = find_runs(*utf8(batch.column("text")), length)
+            order = np.lexsort((text, anchors))
+            text, anchors = text[order], anchors[order]
+            once = np.r_[True, (text[1:] != text[:-1]) | (anchors[1:] != anchors[:-1])][: len(text)]
+            found, counts = np.unique(anchors[once], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["anchor", "texts"])
+
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0).select("text")
+    counts = sample.mapInArrow(run, "anchor long, texts long").groupBy("anchor").agg(F.sum("texts").alias("texts"))
+    return frozenset(row.anchor for row in counts.where(F.col("texts") >= FREQUENT).collect())
+
+
+def cut_runs(members: DataFrame, length: int, frequent: frozenset[int]) -> DataFrame:
     """The bytes of each shared run (``anchor``, ``id``, ``start``, ``content``), or ``stop`` where it is known to be a repeat."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,10 +264,18 @@ def cut_runs(members: DataFrame, length: int) -> DataFrame:
             columns = (anchors.view(np.int64), batch.column("id").to_numpy()[text], starts - offsets[text], starts, windows)
             for anchor, doc, start, at, count in zip(*(c[wanted].tolist() for c in columns)):
                 content = raw[at : at + count + length - 1]
-                if seen.setdefault(content, doc) == doc:
+                if seen.setdefault(content, doc) != doc:
+                    rows.append((doc, doc, start, start + len(content), None))
+                elif anchor not in frequent:
                     rows.append((anchor, doc, start, None, content))
                 else:
-                    rows.append((doc, doc, start, start + len(content), None))
+                    for k in range(count):
+                        window = content[k : k + length]
+                        if seen.setdefault(window, doc) == doc:
+                            key = int.from_bytes(blake2b(window, digest_size=8).digest(), "little", signed=True)
+                            rows.append((key, doc, start + k, None, window))
+                        else:
+                            rows.append((doc, doc, start + k, start + k + length, None))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             names = ["anchor", "id", "start", "stop", "content"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)], names)
@@ -361,7 +392,7 @@ def remove_repeats(
     # An anti-join would move in front of that shuffle and make it a second one.
     distinct = placed.join(copies.select("id", F.lit(True).alias("copy")), "id", "left").where("copy is null").drop("copy")
     members = distinct.join(shared_runs(distinct, length, size // BUCKET_BYTES + 8), "id")
-    spans = settle_runs(cut_runs(members, length), length).union(copies)
+    spans = settle_runs(cut_runs(members, length, frequent_anchors(texts, length)), length).union(copies)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return keep_rest(placed.join(spans, "id", "left"), whole_characters).withColumnRenamed("id", id_col)
 

@@ -80,7 +80,10 @@ def test_no_task_holds_a_large_family(spark, monkeypatch):
     assert len(most) == 2 and max(most) <= 20
 
 
-def test_repeats(docs, texts):
+@pytest.mark.parametrize("frequent", [100, 2])
+def test_repeats(docs, texts, monkeypatch, frequent):
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
     seen, expected = {}, {}
     for k, text in enumerate(texts):
         data = (text or "").encode()
@@ -96,6 +99,22 @@ def test_repeats(docs, texts):
         bytes(row.kept).decode()
 
 
+def test_surroundings_of_a_frequent_line_are_spread(spark, monkeypatch):
+    """Made-up pages with one line between fields that differ."""
+    rows = [(k, f"{k * 7919:020d} this line is on all pages {k * 104729:020d}") for k in range(1000)]
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
+    settle, most = repeats.settle_runs, []
+
+    def watched(runs, length):
+        sizes = runs.where("content is not null").groupBy("anchor").agg({"content": "approx_count_distinct"})
+        most.append(max(row[1] for row in sizes.collect()))
+        return settle(runs, length)
+
+    monkeypatch.setattr(repeats, "settle_runs", watched)
+    assert repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).count() == 1000
+    assert most[0] < 120
+
+
 def test_backoff_scores(docs, texts):
     lines = [["<start>", *words(t)] for t in texts]
     uses = Counter(w for line in lines for w in line[1:])
