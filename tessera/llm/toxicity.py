@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.arrow_text import mix, slices, utf8
+from tessera.llm.lineage import cut
 from tessera.sources.tables import read_table
 
 #: Bytes of a counted run; it fits into one 64-bit number.
@@ -34,6 +35,8 @@ TOXIC_SHARE = 0.02
 LEAST_WORDS = 8
 SLICE_BYTES = 1 << 18
 PIECE_BYTES = 4096
+#: A longer text teaches with pieces of about so many bytes together.
+TEXT_BYTES = 1 << 16
 #: Of 8 lots by which labelled rows are dealt, those that set the scale of the scores and don't train the models.
 SCALE_LOTS = 2
 
@@ -67,17 +70,17 @@ def letter_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs[at] & TAILS[np.minimum(at - spaces[at - 1] + 1, ORDER)], row, place
 
 
-def count_runs(rows: DataFrame, shares: dict[int, float]) -> DataFrame:
-    """``toxic``, ``run`` and its count ``n`` over a drawn share of the pieces of the texts of each class."""
+def count_runs(rows: DataFrame) -> DataFrame:
+    """``toxic``, ``run`` and its count ``n``; of a long text, pieces that amount to TEXT_BYTES are drawn from all parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             runs, row, place = letter_runs(batch.column("text"))
-            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-            lot = batch.column("lot").to_numpy(zero_copy_only=False).view(np.uint64)
-            drawn = mix(lot[row] + (place // PIECE_BYTES).astype(np.uint64)) >> np.uint64(11)
-            for label, share in shares.items():
-                found, n = np.unique(runs[(toxic[row] == label) & (drawn < share * 2**53)], return_counts=True)
+            toxic, lot = (batch.column(name).to_numpy() for name in ("toxic", "lot"))
+            share = TEXT_BYTES / np.maximum(np.diff(utf8(batch.column("text"))[1]), TEXT_BYTES)
+            drawn = mix(lot.view(np.uint64)[row] + (place // PIECE_BYTES).astype(np.uint64)) < share[row] * 2.0**64
+            for label in (0, 1):
+                found, n = np.unique(runs[(toxic[row] == label) & drawn], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(found), label, np.int32)), pa.array(found.view(np.int64)), pa.array(n)],
                     ["toxic", "run", "n"],
@@ -173,44 +176,43 @@ class ToxicityModel:
 
 
 def learn_toxicity(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
     sample_bytes: int = 6_000_000,
     scale_texts: int = 20_000,
 ) -> ToxicityModel | None:
-    """Fit both models and the scale of the scores.
+    """Fit both models and the scale of the scores to the texts whose ids ``labels`` marks as 0 or 1.
 
     The models are fitted on a bounded sample: about ``sample_bytes`` of each
-    class, in pieces of 4 KB drawn from all parts of all its texts.  Another
-    sample of about ``scale_texts`` whole texts, none of which trains the
-    models, sets the scale.  Rows without a text or with a label other than 0
-    and 1 teach nothing.  None if a class is missing.
+    class, of which a text gives at most about 64 KB, in pieces from all its
+    parts.  Another sample of about ``scale_texts`` whole texts, none of which
+    trains the models, sets the scale.  Empty texts and other labels teach
+    nothing.  None if a class is missing.
     """
-    lot = F.xxhash64(id_col, F.lit("toxicity sample"))
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"), lot.alias("lot"))
-    rows = rows.where("text is not null and toxic in (0, 1)")
-    scale = F.pmod("lot", F.lit(8)) < SCALE_LOTS
-    sizes = {
-        r["toxic"]: r
-        for r in rows.groupBy("toxic").agg(
-            F.sum(F.when(~scale, F.octet_length("text"))).alias("bytes"), F.count_if(scale).alias("texts")
-        ).collect()
-    }
-    if len(sizes) < 2 or not all(r["bytes"] for r in sizes.values()):
+    lot = F.xxhash64("id", F.lit("toxicity sample"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("length(text) > 0")
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    # Only ids and lengths are shuffled; the drawn ids are few enough to meet the texts where these lie.
+    known = texts.select("id", F.least(F.octet_length("text"), F.lit(TEXT_BYTES)).alias("bytes")).join(marks, "id")
+    known = known.withColumn("lot", lot).withColumn("scale", F.pmod("lot", F.lit(8)) < SCALE_LOTS)
+    sizes = known.groupBy("toxic").agg(
+        F.sum(F.when(~F.col("scale"), F.col("bytes"))).alias("bytes"), F.count_if("scale").alias("texts")
+    ).collect()
+    if len(sizes) < 2 or not all(r["bytes"] for r in sizes):
         return None
-    shares = {label: min(1.0, sample_bytes / r["bytes"]) for label, r in sizes.items()}
-    counts = count_runs(rows.where(~scale), shares).toArrow()
+    shares = F.create_map(*(F.lit(v) for r in sizes for v in (r["toxic"], sample_bytes / r["bytes"])))
+    share = F.when(F.col("scale"), scale_texts / max(1, sum(r["texts"] for r in sizes))).otherwise(shares[F.col("toxic")])
+    drawn = known.where(F.pmod(F.xxhash64("lot"), F.lit(1 << 30)) < share * (1 << 30))
+    drawn = cut(drawn.select("id", "toxic", "lot", "scale").distinct())
+    counts = count_runs(texts.join(F.broadcast(drawn.where("not scale")), "id")).toArrow()
     toxic, run, n = (counts.column(name).to_numpy() for name in ("toxic", "run", "n"))
     runs, at = np.unique(run.view(np.uint64), return_inverse=True)
     model = ToxicityModel.fit(runs, np.stack([np.bincount(at[toxic == k], n[toxic == k], len(runs)) for k in (0, 1)]))
-    texts = sum(r["texts"] for r in sizes.values())
-    if not texts:
-        return model
-    drawn = rows.where(scale & (F.pmod(F.xxhash64("lot"), F.lit(1 << 20)) <= scale_texts / texts * (1 << 20)))
-    found = _with_numbers(drawn.select("text", "toxic"), "text", {"evidence": model.evidence})
-    found = found.select("evidence", "toxic").toArrow()
+    checked = texts.join(F.broadcast(drawn.where("scale")), "id").select("text", "toxic")
+    found = _with_numbers(checked, "text", {"evidence": model.evidence}).select("evidence", "toxic").toArrow()
     return model.scaled(found.column("evidence").to_numpy(), found.column("toxic").to_numpy()) if len(found) else model
 
 
@@ -251,6 +253,5 @@ def held_out(id_col: str = "doc_id") -> Column:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, with the held-out third marked for measuring accuracy."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.join(labels.where(~held_out()), "doc_id"))
+    model = learn_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out()))
     return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")

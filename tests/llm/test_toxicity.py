@@ -29,14 +29,15 @@ def rows():
 
 def test_texts_that_taught_nothing_are_told_apart(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
-    model = toxicity.learn_toxicity(docs.where("doc_id < 600"))
+    model = toxicity.learn_toxicity(docs, docs.where("doc_id < 600"))
     found = toxicity.score_toxicity(docs.where("doc_id >= 600"), model).collect()
     assert len(found) == 300 and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.7) for r in found)
     assert np.mean([r.predicted == r.toxic for r in found]) > 0.97
 
 
 def test_odd_rows_have_scores(spark, rows):
-    model = toxicity.learn_toxicity(spark.createDataFrame(rows, SCHEMA))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = toxicity.learn_toxicity(docs, docs)
     odd = [None, "", " \n ", "42 - 17", "a", "é", "an" * 300_000, rows[0][1], rows[0][1]]
     docs = spark.createDataFrame([(k, text, None, None, None) for k, text in enumerate(odd)], SCHEMA)
     found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
@@ -47,7 +48,7 @@ def test_odd_rows_have_scores(spark, rows):
 def test_without_both_classes_nothing_is_toxic(spark, rows):
     docs = spark.createDataFrame(rows[:9], SCHEMA)
     for labelled in (docs.where("toxic = 0"), docs.where("doc_id < 0")):
-        model = toxicity.learn_toxicity(labelled)
+        model = toxicity.learn_toxicity(docs, labelled)
         assert {(r.score, r.predicted) for r in toxicity.score_toxicity(docs, model).collect()} == {(0.0, 0)}
 
 
