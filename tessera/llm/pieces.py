@@ -28,8 +28,11 @@ from tessera.sources.tables import read_table
 
 SPACE = "▁"
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-#: Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+#: Memory for the distinct words that a worker remembers before it starts afresh, with an allowance for each word.
+REMEMBERED_BYTES = 100_000_000
+WORD_BYTES = 200
+#: Text that is cut into words at once.
+SLICE_BYTES = 1 << 20
 #: Words of up to so many characters are merged side by side, in groups of similar length.
 WIDTHS = (8, 12, 16, 24, 48)
 NO_PAIR = np.int32(2**31 - 1)
@@ -232,12 +235,13 @@ class Words:
     """The words a worker has merged: ids as text, their number and the decoded text of each."""
 
     def __init__(self, model: PieceModel) -> None:
-        self.model, self.known, self.differing = model, {}, set()
+        self.model, self.known, self.differing, self.size = model, {}, set(), 0
 
     def learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, list(words)
+        if self.size > REMEMBERED_BYTES:
+            self.known, new, self.size = {}, list(words), 0
+        self.size += sum(map(len, new)) * 4 + len(new) * WORD_BYTES
         merged = self.model.merge_all([w.replace(" ", SPACE) for w in new])
         # The library puts a space before every text; what follows a line end is checked behind one.
         theirs = self.model.library.encode([w[1:] if w[0] == " " else "\n" + w for w in new], num_threads=1)
@@ -257,7 +261,7 @@ def encode_batches(batches: Iterator[pa.RecordBatch], model: bytes, id_col: str,
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    for batch in (part for whole in batches for part in slices(whole, text_col)):
+    for batch in (part for whole in batches for part in slices(whole, text_col, SLICE_BYTES)):
         texts = [model.split(text or "") for text in batch.column(text_col).to_pylist()]
         words.learn({w for text in texts for w in text})
         rows = []
@@ -266,7 +270,7 @@ def encode_batches(batches: Iterator[pa.RecordBatch], model: bytes, id_col: str,
             ids = " ".join([*[f[0] for f in found], end])
             decoded = "".join([f[2] for f in found]).removeprefix(" ")
             same = not words.differing or words.differing.isdisjoint(text)
-            kept = (list(map(int, ids.split())), decoded) if keep_ids else (digest(ids), digest(decoded))
+            kept = (np.fromstring(ids, np.int32, sep=" "), decoded) if keep_ids else (digest(ids), digest(decoded))
             rows.append((sum([f[1] for f in found]) + 1, *kept, same))
         columns = list(zip(*rows))
         kinds = (pa.int64(), pa.list_(pa.int32()) if keep_ids else pa.string(), pa.string(), pa.bool_())
