@@ -1,11 +1,19 @@
 """Neighbour search, hashed term counts and skip-gram training."""
 
+import math
+import os
+import random
+import shutil
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import cooccurrence as co
 from tessera.operators import embeddings as em
 from tessera.operators import neighbours as nb
+from tessera.operators import vector_index
 from tessera.plans import embeddings as plans
 from tessera.plans import sentences
 from tests.oracle import duck_rows
@@ -45,6 +53,58 @@ def test_approximate_neighbours_recall(spark, sf001):
     assert sum(recall) / len(recall) >= 0.9
 
 
+def test_index_finds_neighbours_with_most_clusters_unread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_index, "BLOCK_ROWS", 20)  # clusters of several blocks
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((30, 16))
+    vectors = np.repeat(centres, 40, 0) + 0.3 * rng.standard_normal((1200, 16))
+    rows = spark.createDataFrame([(f"w{k}", v.tolist()) for k, v in enumerate(vectors)] + [("zero", [0.0] * 16)],
+                                 "word string, vector array<double>")
+    index = vector_index.build_vector_index(rows, str(tmp_path / "index"))
+    queries = rows.where("word in ('w3', 'w77', 'w500', 'zero')")
+    found = vector_index.search_vector_index(spark, index, queries, 10)
+    exact = {(r.query, r.word): r.similarity for r in nb.cosine_top_k(queries, rows, 10).collect()}
+    got = {(r.query, r.word): r.similarity for r in found.collect()}
+    assert len(got) == 30 and len(got.keys() & exact.keys()) >= 27
+    assert all(abs(got[pair] - exact[pair]) < 1e-9 for pair in got.keys() & exact.keys())
+    # A copy that holds only the clusters nearest to the queries, under a third of all, gives the same answer.
+    centres = spark.read.parquet(f"{index}/centres")
+    read = {r.cluster for r in vector_index.nearest_clusters(nb.unit_rows(queries, "word", "vector"), centres,
+                                                             centres.first().probes).collect()}
+    clusters = [f for f in os.listdir(f"{index}/members") if f.startswith("cluster=")]
+    assert len(clusters) >= 30 and 0 < len(read) <= len(clusters) / 3
+    shutil.copytree(f"{index}/centres", tmp_path / "part" / "centres")
+    for cluster in read:
+        shutil.copytree(f"{index}/members/cluster={cluster}", tmp_path / "part" / "members" / f"cluster={cluster}")
+    again = vector_index.search_vector_index(spark, str(tmp_path / "part"), queries, 10).collect()
+    assert {(r.query, r.word): r.similarity for r in again} == got
+
+
+def test_index_of_nothing_finds_nothing(spark, tmp_path):
+    none = spark.createDataFrame([], "word string, vector array<double>")
+    index = vector_index.build_vector_index(none, str(tmp_path / "index"))
+    assert vector_index.search_vector_index(spark, index, none, 3).count() == 0
+
+
+@pytest.mark.parametrize("distance", [1, 3])
+def test_near_pairs_equal_a_count_of_positions(spark, distance):
+    random.seed(2)
+    rows = [(k, random.choices("xyz ", k=k % 9)) for k in range(60)] + [(60, ["x", "y", "x"])]
+    terms = spark.createDataFrame(rows, "path long, terms array<string>").repartition(4)
+    words = spark.createDataFrame([("x",), ("y",), ("z",)], "word string")
+    expected = Counter()
+    for _, found in rows:
+        t = [w for w in found if w != " "]
+        expected.update((t[i], t[j]) for i in range(len(t)) for j in range(len(t)) if i != j and abs(i - j) <= distance)
+    got = co.with_lift(co.near_pairs(co.known_terms(terms, words, ["path"]), distance)).collect()
+    assert {(r.word, r.context): r.pairs for r in got} == expected
+    first = Counter()
+    for (word, _), n in expected.items():
+        first[word] += n
+    for r in got:
+        assert math.isclose(r.lift, r.pairs * sum(expected.values()) / (first[r.word] * first[r.context]))
+
+
 def murmur3_32(data: bytes, seed: int = 42) -> int:
     """MurmurHash3 x86 32-bit, written out in plain Python for the test."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
