@@ -8,6 +8,8 @@ files and rewrites the same folder, so no row is lost or written twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,11 @@ def batch_folder(table: str, batch_id: int) -> str:
     return f"{table}/batch={int(batch_id):012d}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Writes (or rewrites, on replay) the folder of one micro-batch."""
-    df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+    if partition_by:
+        df = df.repartition(*partition_by)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_folder(table, batch_id))
 
 
 def read_batches_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
@@ -38,11 +42,6 @@ def read_batches_before(spark: SparkSession, table: str, batch_id: int) -> DataF
     return spark.read.parquet(table).where(F.col("batch") < batch_id).drop("batch")
 
 
-def read_batches_through(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
-    """Rows written by this and all earlier micro-batches."""
-    return spark.read.parquet(table).where(F.col("batch") <= batch_id).drop("batch")
-
-
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     cond = None
     for k in keys:

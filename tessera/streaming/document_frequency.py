@@ -5,7 +5,8 @@ tokens, kept by ``applyInPandasWithState`` in the checkpointed state store.
 When a newer version of a path arrives, the operator emits ``-1`` for tokens
 it no longer holds and ``+1`` for tokens it gained; older or repeated rows emit
 nothing.  The deltas are appended per micro-batch, and the frequencies are
-their sum per token.  State per path is bounded by one document's vocabulary.
+their sum per token.  The state also holds the newest version's body, which
+decides between versions of the same time, so it is as large as the corpus is.
 """
 
 from __future__ import annotations

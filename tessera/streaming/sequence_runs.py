@@ -1,58 +1,53 @@
-"""Streaming run-length encoding of event sequences, late events included.
-
-Each micro-batch appends its raw steps to a stored step table, then recomputes
-the runs of the sequences it touched from every stored step of those
-sequences, with the same blockwise (skew-safe) operators as the batch job.  A
-late event may split or merge earlier runs, so a touched sequence's runs are
-replaced as a whole: the result holds, for each sequence, the runs written by
-the last micro-batch that touched it.
+"""Streaming run-length encoding of event sequences, and what late events did to the runs.
+
+Both read the changes that ``ordered_steps.follow_steps`` writes: the counts of
+each batch's late steps, and the runs of every block of steps that a batch
+changed.  A late event may split or merge runs; the runs of its block are then
+written anew, and those of the other blocks stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import sequences as sq
-from tessera.streaming.batch_sink import (
-    STEP_SCHEMA,
-    batch_folder,
-    read_batches_through,
-    run_to_completion,
-    write_batch,
-)
-
-
-def encode_touched(steps: DataFrame, touched: DataFrame, block_rows: int = sq.BLOCK_ROWS) -> DataFrame:
-    """Runs of the sequences in ``touched`` over all their ``steps``."""
-    affected = steps.join(touched, "seq_id", "left_semi")
-    return sq.seq_rle_encode(sq.ordered_steps(affected, block_rows=block_rows))
+from tessera.streaming.ordered_steps import BLOCK_STEPS, follow_steps
 
 
 def encode_stream(spark: SparkSession, source_dir: str, work_dir: str, checkpoint_dir: str,
-                  max_files_per_trigger: int = 1, available_now: bool = True, block_rows: int = sq.BLOCK_ROWS):
-    """Streams step files (oldest first) and maintains ``<work_dir>/runs``; returns the finished query."""
-    stream = (spark.readStream.schema(STEP_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_dir))
-    steps_table = f"{work_dir}/steps"
-    runs_table = f"{work_dir}/runs"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, steps_table, batch_id)
-        steps = read_batches_through(spark, steps_table, batch_id)
-        touched = spark.read.parquet(batch_folder(steps_table, batch_id)).select("seq_id").distinct()
-        write_batch(encode_touched(steps, touched, block_rows), runs_table, batch_id)
-
-    return run_to_completion(stream.writeStream.foreachBatch(process), checkpoint_dir, available_now)
+                  max_files_per_trigger: int = 1, available_now: bool = True, block_steps: int = BLOCK_STEPS):
+    """Streams step files (oldest first) and maintains ``<work_dir>/changes``; returns the finished query."""
+    return follow_steps(spark, source_dir, f"{work_dir}/changes", checkpoint_dir, max_files_per_trigger, available_now,
+                        block_steps)
 
 
 def read_runs(spark: SparkSession, work_dir: str) -> DataFrame:
-    """``seq_id, run_id, run_len, symbol``: each sequence's runs from its latest recomputation.
+    """``seq_id, run_id, run_len, symbol``: the runs of each sequence as they stand now.
 
-    The latest batch per sequence is an aggregate (combined map-side), and the
-    runs are kept by a join on ``(seq_id, batch)``, so no task sorts all runs
-    of a long sequence.
+    Each block's runs come from the last batch that changed it.  One row per
+    block tells how many runs lie before it and whether it goes on with the last
+    one, so no task sorts the steps or runs of a long sequence.
+    """
+    changes = spark.read.parquet(f"{work_dir}/changes").where(F.col("block").isNotNull())
+    latest = changes.groupBy("seq_id", "block").agg(
+        F.max_by(F.struct("first_ts", "first_step", "run_lengths", "run_symbols"), "batch").alias("b")).select("seq_id", "b.*")
+    order = Window.partitionBy("seq_id").orderBy("first_ts", "first_step")
+    first, last = F.struct(F.get("run_symbols", F.lit(0)).alias("s")), F.struct(F.element_at("run_symbols", -1).alias("s"))
+    goes_on = F.coalesce((F.lag(last).over(order)["s"].eqNullSafe(first["s"]) & F.lag(last).over(order).isNotNull()).cast("long"),
+                         F.lit(0))
+    blocks = latest.withColumn("goes_on", goes_on)
+    earlier = F.sum(F.size("run_lengths") - F.col("goes_on")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = blocks.withColumn("before", F.coalesce(earlier, F.lit(0))).select(
+        "seq_id", "before", "goes_on", F.posexplode(F.arrays_zip("run_lengths", "run_symbols")).alias("i", "run"))
+    numbered = runs.select("seq_id", (F.col("before") + F.col("i") - F.col("goes_on")).cast("int").alias("run_id"), "run.*")
+    return numbered.groupBy("seq_id", "run_id").agg(F.sum("run_lengths").alias("run_len"), F.first("run_symbols").alias("symbol"))
+
+
+def read_late_step_impact(spark: SparkSession, work_dir: str) -> DataFrame:
+    """``seq_id, late_steps, splits, merged, added``: how late steps changed the runs that were there when they came.
+
+    A late step merges into a neighbouring run of its symbol, splits a run of
+    another symbol, or else adds a run of its own.
     """
-    runs = spark.read.parquet(f"{work_dir}/runs")
-    latest = runs.groupBy("seq_id").agg(F.max("batch").alias("batch"))
-    return runs.join(latest, ["seq_id", "batch"]).select("seq_id", "run_id", "run_len", "symbol")
+    counts = ("late_steps", "splits", "merged", "added")
+    return spark.read.parquet(f"{work_dir}/changes").groupBy("seq_id").agg(*(F.sum(c).alias(c) for c in counts))

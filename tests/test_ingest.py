@@ -1,6 +1,10 @@
 """Upserts, validation and the streaming jobs on small inputs built here, restarts included."""
 
 import datetime as dt
+import itertools
+import random
+
+import pytest
 
 from tessera.plans import ingest
 from tessera.sources import bucketed
@@ -105,6 +109,44 @@ def test_streamed_runs_match_the_batch_encoding_with_late_steps(spark, tmp_path)
     assert runs == [(2, "a"), (1, "b"), (1, "a"), (2, "b"), (1, "c"), (2, "a")]
 
 
+def plain_impact(steps):
+    """Late, splitting, merged and added steps of each sequence, from steps in their order of arrival."""
+    stored, found = {}, {}
+    for step_id, seq, ts, symbol, _ in steps:
+        held, counts = stored.setdefault(seq, {}), found.setdefault(seq, [0, 0, 0, 0])
+        if (ts, step_id) in held:
+            continue
+        before = [held[k] for k in sorted(held) if k < (ts, step_id)][-1:]
+        after = [held[k] for k in sorted(held) if k > (ts, step_id)][:1]
+        held[ts, step_id] = symbol
+        if after:
+            kind = 2 if symbol in before + after else 1 if before == after else 3
+            counts[0] += 1
+            counts[kind] += 1
+    return found, {seq: [held[k] for k in sorted(held)] for seq, held in stored.items()}
+
+
+@pytest.mark.parametrize("cuts", [[100, 101, 250], [300]])
+def test_late_steps_count_alike_for_any_batches_and_restarts(spark, tmp_path, cuts):
+    random.seed(3)
+    times = [(max(0, k // 3 - random.choice([0, 0, 0, 1, 5, 40])), random.choice([1, 1, 1, 2, 3])) for k in range(400)]
+    steps = [(k, seq, at(t), random.choice(["a", "b", "b", None]), at(k)) for k, (t, seq) in enumerate(times)]
+    steps += [steps[5], steps[399]]
+    schema = "step_id long, seq_id long, ts timestamp_ntz, symbol string, received_at timestamp_ntz"
+    src, work, ckpt = (str(tmp_path / name) for name in ("src", "work", "ckpt"))
+    for low, high in zip([0, *cuts], [*cuts, len(steps)]):
+        land(spark, src, [steps[low:high]], schema)
+        sequence_runs.encode_stream(spark, src, work, ckpt, block_steps=4)
+    impact, sequences = plain_impact(steps)
+    got = {r.seq_id: [r.late_steps, r.splits, r.merged, r.added] for r in sequence_runs.read_late_step_impact(spark, work).collect()}
+    assert got == impact and sum(row[1] for row in got.values()) > 0
+    runs = sequence_runs.read_runs(spark, work).orderBy("seq_id", "run_id").collect()
+    for seq, symbols in sequences.items():
+        expected = [(len(list(run)), symbol) for symbol, run in itertools.groupby(symbols)]
+        own = [r for r in runs if r.seq_id == seq]
+        assert [(r.run_len, r.symbol) for r in own] == expected and [r.run_id for r in own] == list(range(len(own)))
+
+
 def test_text_folder_gives_one_record_per_file_with_its_whole_text(spark, tmp_path):
     from tessera.sources.corpus import read_text_folder
 
