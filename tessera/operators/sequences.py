@@ -6,17 +6,20 @@ redelivered copies of a step (same ``step_id``) count once.
 Positions and runs are computed without sorting a whole sequence in one
 task.  A plain ``Window.partitionBy(seq_id)`` would put a hot sequence - which
 may hold a third of all rows - on one executor.  Instead a hot sequence is cut
-into contiguous blocks at approximate quantiles of its timestamps; each
-``(seq_id, block)`` is numbered in one sorted pass, and a small per-block
+into contiguous blocks at approximate quantiles of its timestamps, and of its
+step ids where many steps share a timestamp; each ``(seq_id, block)`` is numbered in one sorted pass, and a small per-block
 table supplies each block's position offset, the number of runs before it and
 whether it continues the previous block's last run.
+
+Jobs that need only steps near an end of each sequence don't number the others:
+every task passes on just its first few steps of a sequence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import new_folder
@@ -26,42 +29,66 @@ _UNBOUNDED = Window.unboundedPreceding
 # A key with more rows than this is cut into blocks of about this many rows.
 BLOCK_ROWS = 1_000_000
 
+# Up to so many steps from an end are found without numbering the others; the planner limits ranks up to here.
+EDGE_STEPS = 1000
+
 # Blocks that a block with too many rows is cut into at a time.
 FAN_OUT = 64
 
 
-def with_blocks(df: DataFrame, key: str, order_value: str, block_rows: int = BLOCK_ROWS, fan_out: int = FAN_OUT) -> DataFrame:
-    """Adds ``_blk``: a block number that rises with ``order_value`` within each key.
+def _bounds(column: str, low: Column, step: Column) -> Column:
+    """Every ``step``-th quantile above the lowest value; where most rows share that, all others are cut off from it."""
+    cuts = F.array_distinct(F.filter(f"_q_{column}", lambda q, i: ((i + 1) % step == 0) & (q > low)))
+    return F.when(F.size(cuts) > 0, cuts).otherwise(F.array_compact(F.array(f"_next_{column}")))
+
+
+def _bounds_passed(column: str) -> Column:
+    """How many of its block's bounds a row has reached, null where the column has none."""
+    bounds = F.col(f"_bounds_{column}")
+    return F.when(bounds.isNotNull(), F.size(F.filter(bounds, lambda bound: bound <= F.col(column))))
+
+
+def with_blocks(df: DataFrame, key: str, order: str | Sequence[str], block_rows: int = BLOCK_ROWS, fan_out: int = FAN_OUT) -> DataFrame:
+    """Adds ``_blk``: a block number that rises with the columns of ``order`` within each key.
 
     Each key starts as one block.  Blocks of more than ``block_rows`` rows are
-    cut at approximate quantiles of ``order_value``, again and again until none
-    is left that can be cut; equal values always share a block.  The bounds of
-    each level are stored, so every branch of a plan gets the same numbers.
-    There are at most ``rows / block_rows`` bounds lists a level; whether they
-    are broadcast is left to the planner, which knows their stored size.
+    cut at approximate quantiles of the first column that varies in them, again
+    and again until none is left that can be cut; rows that are equal in all
+    columns always share a block.  The bounds of each level are stored, so every
+    branch of a plan gets the same numbers.  There are at most
+    ``rows / block_rows`` bounds lists a level; whether they are broadcast is
+    left to the planner, which knows their stored size.
     """
+    order = [order] if isinstance(order, str) else list(order)
     df = df.withColumn("_blk", F.lit(0).cast("long"))
     probs = [i / fan_out for i in range(1, fan_out)]
     while True:
-        large = df.groupBy(key, "_blk").agg(F.count("*").alias("_n"), F.min(order_value).alias("_low"))
-        large = large.where(F.col("_n") > block_rows)
+        ends = [f(c).alias(f"_{name}_{c}") for c in order for f, name in ((F.min, "low"), (F.max, "high"))]
+        large = df.groupBy(key, "_blk").agg(F.count("*").alias("_n"), *ends).where(F.col("_n") > block_rows)
         if large.isEmpty():
             return df
-        cuts = df.join(large, [key, "_blk"]).groupBy(key, "_blk", "_n", "_low").agg(
-            F.percentile_approx(order_value, probs, 100 * fan_out).alias("_q"),
-            F.min(F.when(F.col(order_value) > F.col("_low"), F.col(order_value))).alias("_next"))
         # A block gets about as many parts as it has multiples of block_rows, by every so many quantiles.
         step = F.greatest(F.lit(1), F.floor(F.lit(fan_out) / F.ceil(F.col("_n") / F.lit(block_rows))))
-        bounds = F.array_distinct(F.filter("_q", lambda q, i: ((i + 1) % step == 0) & (q > F.col("_low"))))
-        # Where most rows share the lowest value, all others are cut off from it.
-        bounds = F.when(F.size(bounds) > 0, bounds).otherwise(F.array_compact(F.array("_next")))
+        found, bounds, alike = [], [], F.lit(True)
+        for c in order:
+            low, high = F.col(f"_low_{c}"), F.col(f"_high_{c}")
+            found += [F.percentile_approx(c, probs, 100 * fan_out).alias(f"_q_{c}"),
+                      F.min(F.when(F.col(c) > low, F.col(c))).alias(f"_next_{c}")]
+            bounds.append(F.when(alike, _bounds(c, low, step)).alias(f"_bounds_{c}"))
+            alike = alike & (low == high)
+        group = [key, "_blk", "_n", *(f"_{name}_{c}" for c in order for name in ("low", "high"))]
+        cuts = df.join(large, [key, "_blk"]).groupBy(*group).agg(*found).select(key, "_blk", *bounds)
+        total = sum((F.coalesce(F.size(f"_bounds_{c}"), F.lit(0)) for c in order), F.lit(0))
         folder = new_folder(df.sparkSession, "sequence-blocks")
-        cuts.select(key, "_blk", bounds.alias("_bounds")).where(F.size("_bounds") > 0).write.parquet(folder)
+        cuts.where(total > 0).write.parquet(folder)
         stored = df.sparkSession.read.parquet(folder)
         if stored.isEmpty():
             return df
-        part = F.coalesce(F.size(F.filter("_bounds", lambda bound: bound <= F.col(order_value))), F.lit(0))
-        df = df.join(stored, [key, "_blk"], "left").withColumn("_blk", F.col("_blk") * fan_out + part).drop("_bounds")
+        part = F.lit(0)
+        for c in order:
+            part = part + F.coalesce(_bounds_passed(c), F.lit(0))
+        df = df.join(stored, [key, "_blk"], "left").withColumn("_blk", F.col("_blk") * fan_out + part)
+        df = df.drop(*(f"_bounds_{c}" for c in order))
 
 
 def ordered_steps(steps: DataFrame, key: str = "seq_id", order: Sequence[str] = ("ts", "step_id"),
@@ -78,7 +105,7 @@ def ordered_steps(steps: DataFrame, key: str = "seq_id", order: Sequence[str] =
     """
     order = list(order)
     sv = F.struct(F.col(value).alias("v"))
-    blocked = with_blocks(steps, key, order[0], block_rows)
+    blocked = with_blocks(steps, key, order, block_rows)
     w = Window.partitionBy(key, "_blk").orderBy(*order)
     flagged = blocked.select("*", F.lag(id_col).over(w).alias("_prev_id"), F.lag(sv).over(w).alias("_prev_v"))
     unique = flagged.where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col(id_col)))
@@ -142,18 +169,49 @@ def seq_length(steps: DataFrame, key: str = "seq_id") -> DataFrame:
     return per_step.groupBy(key).agg(F.count("*").alias("length"))
 
 
-# --- Operators on positions ------------------------------------------------------------------
+# --- Steps near an end ------------------------------------------------------------------------
+
+def edge_steps(steps: DataFrame, n: int, from_end: bool = False, key: str = "seq_id",
+               order: Sequence[str] = ("ts", "step_id")) -> DataFrame:
+    """The first (or last) ``n`` distinct steps of every sequence, with ``place`` counted from that end, from 0.
+
+    The rank has a limit that is applied before the shuffle too, so a task passes
+    on ``n`` steps of a sequence at most and a long sequence is not collected in
+    one place.  Copies share a rank and are dropped from what is left.
+    """
+    columns = [F.col(c).desc() if from_end else F.col(c) for c in order]
+    rank = F.dense_rank().over(Window.partitionBy(key).orderBy(*columns))
+    near = steps.select(key, *order, "symbol").withColumn("_rank", rank).where(F.col("_rank") <= n)
+    return near.distinct().withColumn("place", (F.col("_rank") - 1).cast("long")).drop("_rank")
+
+
+def first_steps(steps: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` steps with ``place``; all steps are numbered, in blocks, only where ``n`` exceeds EDGE_STEPS."""
+    if n <= EDGE_STEPS:
+        return edge_steps(steps, n)
+    return ordered_steps(steps).where(F.col("pos") < n).withColumn("place", F.col("pos"))
+
 
-def seq_nth(positioned: DataFrame, n: int) -> DataFrame:
+def seq_nth(steps: DataFrame, n: int) -> DataFrame:
     """The step at position ``n`` of every sequence long enough to have it."""
-    return positioned.where(F.col("pos") == n).select("seq_id", "step_id", "symbol")
+    return first_steps(steps, n + 1).where(F.col("place") == n).select("seq_id", "step_id", "symbol")
 
 
-def seq_penultimate(positioned: DataFrame) -> DataFrame:
+def seq_penultimate(steps: DataFrame) -> DataFrame:
     """The step before the latest of every sequence with at least two steps."""
-    return positioned.where(F.col("pos") == F.col("len") - 2).select("seq_id", "step_id", "symbol")
+    return edge_steps(steps, 2, from_end=True).where("place = 1").select("seq_id", "step_id", "symbol")
 
 
+def seq_slice(steps: DataFrame, start: int, stop: int) -> DataFrame:
+    """Positions ``start <= pos < stop``, renumbered from 0."""
+    if start < 0 or stop < start:
+        raise ValueError("need 0 <= start <= stop")
+    kept = first_steps(steps, stop).where(F.col("place") >= start)
+    return kept.select("seq_id", (F.col("place") - start).alias("pos"), "step_id", "symbol")
+
+
+# --- Operators on positions ------------------------------------------------------------------
+
 def seq_reverse(positioned: DataFrame) -> DataFrame:
     """Positions counted from the end: ``pos = len - 1 - pos``."""
     return positioned.select("seq_id", (F.col("len") - 1 - F.col("pos")).alias("pos"), "step_id", "symbol")
@@ -203,14 +261,6 @@ def seq_split(positioned: DataFrame, n: int) -> DataFrame:
     )
 
 
-def seq_slice(positioned: DataFrame, start: int, stop: int) -> DataFrame:
-    """Positions ``start <= pos < stop``, renumbered from 0."""
-    if start < 0 or stop < start:
-        raise ValueError("need 0 <= start <= stop")
-    kept = positioned.where((F.col("pos") >= start) & (F.col("pos") < stop))
-    return kept.select("seq_id", (F.col("pos") - start).alias("pos"), "step_id", "symbol")
-
-
 def seq_rotate(positioned: DataFrame, n: int) -> DataFrame:
     """Left by ``n`` (right if negative); ``|n| >= len`` leaves a sequence unchanged."""
     new_pos = F.when(F.lit(abs(n)) >= F.col("len"), F.col("pos")).otherwise(F.pmod(F.col("pos") - n, F.col("len")))

@@ -37,11 +37,11 @@ def seq_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seq_nth(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     if n < 0:
         raise ValueError("n must not be negative")
-    return sq.seq_nth(positioned_steps(spark, tables_dir), n)
+    return sq.seq_nth(steps(spark, tables_dir), n)
 
 
 def seq_penultimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sq.seq_penultimate(positioned_steps(spark, tables_dir))
+    return sq.seq_penultimate(steps(spark, tables_dir))
 
 
 def seq_reverse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def seq_split(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
 def seq_slice(spark: SparkSession, tables_dir: str, start: int = 3, stop: int = 7) -> DataFrame:
     if start < 0 or stop < start:
         raise ValueError("need 0 <= start <= stop")
-    return sq.seq_slice(positioned_steps(spark, tables_dir), start, stop)
+    return sq.seq_slice(steps(spark, tables_dir), start, stop)
 
 
 def seq_rotate(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:

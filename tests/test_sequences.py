@@ -45,11 +45,35 @@ def test_hot_sequences_are_cut_until_every_block_is_small(spark):
     assert all(a.high < b.low for a, b in zip(blocks, blocks[1:]))
 
 
+def test_steps_of_one_timestamp_are_cut_by_their_ids(spark):
+    rows = spark.range(4000).select(F.lit(1).alias("seq_id"), F.greatest("id", F.lit(3000)).alias("ts"), (F.col("id") % 977).alias("step_id"))
+    blocks = sq.with_blocks(rows, "seq_id", ["ts", "step_id"], block_rows=60, fan_out=4).groupBy("_blk").agg(
+        F.count("*").alias("n"), F.min(F.struct("ts", "step_id")).alias("low"), F.max(F.struct("ts", "step_id")).alias("high"))
+    blocks = blocks.orderBy("_blk").collect()
+    assert sum(b.n for b in blocks) == 4000 and all(b.n <= 60 for b in blocks)
+    assert all(a.high < b.low for a, b in zip(blocks, blocks[1:]))
+
+
+def test_steps_near_an_end_are_limited_before_the_shuffle(spark):
+    s = steps_of(spark, {1: "abcdefghijk", 2: "xy"}, copies=[1, 2, 3, 11])
+    assert [(r.seq_id, r.symbol) for r in sq.seq_nth(s, 2).collect()] == [(1, "c")]
+    assert letters(sq.seq_slice(s, 1, 3)) == "bc" and letters(sq.seq_slice(s, 1, 3), 2) == "y"
+    for found in (sq.seq_nth(s, 2), sq.seq_penultimate(s), sq.seq_slice(s, 1, 3)):
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("WindowGroupLimit") == 2
+
+
+def test_far_positions_equal_near_ones(spark, monkeypatch):
+    s = steps_of(spark, {1: "abcdefghijk", 2: "xy"}, copies=[2])
+    monkeypatch.setattr(sq, "EDGE_STEPS", 1)
+    assert letters(sq.seq_slice(s, 2, 5)) == "cde" and sq.seq_nth(s, 4).first().symbol == "e"
+
+
 def test_last_and_penultimate(spark):
     s = steps_of(spark, {1: "112358", 2: "x"})
     last = {r.seq_id: r.symbol for r in sq.seq_last(s).collect()}
     assert last == {1: "8", 2: "x"}
-    pen = {r.seq_id: r.symbol for r in sq.seq_penultimate(sq.ordered_steps(s)).collect()}
+    pen = {r.seq_id: r.symbol for r in sq.seq_penultimate(s).collect()}
     assert pen == {1: "5"}
 
 
