@@ -37,15 +37,14 @@ def learn_languages(
     text_col: str = "text",
     lang_col: str = "lang",
     sample_docs: int = 400,
-    sample_chars: int = 1000,
-    dictionary_bytes: int = 131_072,
+    sample_chars: int = 131_072,
 ) -> dict[str, bytes]:
     """A dictionary of raw text for each language, most frequent language first.
 
     It is fitted on a bounded sample: at most ``sample_docs`` labelled texts of
-    each language, picked by a hash of their id, of which the first
-    ``sample_chars`` characters are used.  Rows without a language or without
-    letters teach nothing.
+    each language, picked by a hash of their id, and about ``sample_chars``
+    characters of them together.  Each gives a stretch of equal length from any
+    place in it.  Rows without a language or without letters teach nothing.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where("lang is not null and text rlike '[\\\\p{L}]'")
@@ -57,12 +56,14 @@ def learn_languages(
     hashed = F.xxhash64("id", F.lit("language sample"))
     drawn = rows.where(F.pmod(hashed, F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     first = Window.partitionBy("lang").orderBy("hashed", "text")
-    drawn = drawn.select("lang", F.substring("text", 1, sample_chars).alias("text"), hashed.alias("hashed"))
+    stretch = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, sample_chars // min(n, sample_docs))))[F.col("lang")]
+    start = F.pmod(hashed, F.greatest(F.length("text") - stretch + 1, F.lit(1))).cast("int") + 1
+    drawn = drawn.select("lang", F.substring("text", start, stretch).alias("text"), hashed.alias("hashed"))
     drawn = drawn.withColumn("k", F.row_number().over(first)).where(F.col("k") <= sample_docs)
     samples: dict[str, list[bytes]] = {lang: [] for lang in counts}
     for row in sorted(drawn.collect(), key=lambda r: r["k"]):
         samples[row["lang"]].append(letters(row["text"]))
-    return {lang: b"\n".join(texts)[:dictionary_bytes] for lang, texts in samples.items() if any(texts)}
+    return {lang: b"\n".join(texts) for lang, texts in samples.items() if any(texts)}
 
 
 class Compressors:

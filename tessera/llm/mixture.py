@@ -27,6 +27,16 @@ def gathered(cells: DataFrame) -> DataFrame:
     return cells.coalesce(1) if cells.count() <= SMALL_TABLE else cells
 
 
+def stated_shares(cells: DataFrame, dim: str, shares: dict[str | None, float]) -> DataFrame:
+    """Add ``target_<dim>`` from given shares, scaled to sum to 1 over the values that have tokens; others get 0."""
+    held = {r[0] for r in cells.where("tokens > 0").select(dim).distinct().collect()} if shares else set()
+    total = sum(share for value, share in shares.items() if value in held) or 1.0
+    target = F.lit(0.0)
+    for value, share in shares.items():
+        target = F.when(F.col(dim).eqNullSafe(F.lit(value)), share / total).otherwise(target)
+    return cells.withColumn(f"target_{dim}", target)
+
+
 def tempered_shares(cells: DataFrame, dims: tuple[str, ...], exponent: float) -> DataFrame:
     """Add ``target_<dim>`` for each dimension: its values' token shares to the power of ``exponent``, summing to 1."""
     for dim in dims:
@@ -41,15 +51,18 @@ def tempered_shares(cells: DataFrame, dims: tuple[str, ...], exponent: float) ->
 def rake(cells: DataFrame, dims: tuple[str, ...], max_rounds: int = 30, tolerance: float = 1e-3) -> DataFrame:
     """Scale ``tokens`` to the shares in ``target_<dim>``; adds ``weight``, each cell's share of the mixture.
 
-    Stops when the shares of the first dimension, scaled longest ago, are off by
-    no more than ``tolerance`` in all, or after ``max_rounds`` when the targets
-    contradict each other.  Cells without tokens have weight 0.
+    Where ``cells`` has a column ``most``, no weight exceeds it, and the other
+    cells make up for those that reach it.  Stops when the shares of the first
+    dimension, scaled longest ago, are off by no more than ``tolerance`` in all,
+    or after ``max_rounds`` when the targets can't all be met.  Cells without
+    tokens have weight 0.
     """
+    most = F.col("most") if "most" in cells.columns else F.lit(float("inf"))
     cells = cells.withColumn("weight", F.col("tokens").cast("double"))
     for _ in range(max_rounds):
         for dim in dims:
             held = F.sum("weight").over(Window.partitionBy(dim))
-            cells = cells.withColumn("weight", F.when(F.col("weight") > 0, F.col("weight") * F.col(f"target_{dim}") / held).otherwise(0.0))
+            cells = cells.withColumn("weight", F.when(F.col("weight") > 0, F.least(F.col("weight") * F.col(f"target_{dim}") / held, most)).otherwise(0.0))
         cells = gathered(cells)
         sums = cells.where("weight > 0").groupBy(dims[0]).agg(F.sum("weight").alias("is"), F.first(f"target_{dims[0]}").alias("aim"))
         off = sums.agg(F.sum(F.abs(F.col("is") - F.col("aim")))).first()[0]
@@ -64,26 +77,31 @@ def mix_documents(
     dims: tuple[str, ...] = DIMENSIONS,
     id_col: str = "doc_id",
     exponent: float = 0.9,
-    shortfall: float = 0.05,
+    scarce: float = 0.05,
+    targets: dict[str, dict[str | None, float]] | None = None,
     seed: int = 7,
 ) -> DataFrame:
     """Add ``n_tokens``, ``probability`` and ``sampled`` to the documents, so that the sampled ones meet the targets.
 
-    Targets are the token shares of each dimension's values to the power of
-    ``exponent``, which lifts small values and damps a dominant one.  No
-    document is repeated: the scarcest cells, holding up to ``shortfall`` of all
-    tokens, are taken whole even if they fall short of their share.  A null is a
+    ``targets`` states shares by dimension and value.  Other dimensions aim at
+    the token shares of their values to the power of ``exponent``, which lifts
+    small values and damps a dominant one.  No document is repeated.  The mixture
+    is made so large that the scarcest cells, holding up to ``scarce`` of all
+    tokens, would need repeating; they are taken whole, and the weights are
+    fitted again so that other cells with the same values fill the gap.  A null is a
     value of its own.  Documents without tokens weigh nothing and are kept.
     Rows with one id are drawn alike.  Columns of these names are replaced.
     """
     docs = docs.withColumn("n_tokens", F.coalesce(tokens, F.lit(0)).cast("long"))
     cells = docs.groupBy(*dims).agg(F.sum("n_tokens").alias("tokens"))
-    cells = rake(tempered_shares(gathered(cells), dims, exponent), dims).where("tokens > 0")
-    cells = cells.withColumn("factor", F.col("weight") / F.col("tokens"))
-    full = cells.agg(F.expr(f"percentile(factor, {1 - shortfall}, tokens)")).first()[0]
-    chances = cells.select(
-        *(F.col(dim).alias(f"_cell_{dim}") for dim in dims), F.least(F.lit(1.0), F.col("factor") / F.lit(full)).alias("_chance")
-    )
+    cells = gathered(cells)
+    for dim in dims:
+        stated = (targets or {}).get(dim)
+        cells = stated_shares(cells, dim, stated) if stated else tempered_shares(cells, (dim,), exponent)
+    cells = rake(cells, dims).where("tokens > 0")
+    full = cells.agg(F.expr(f"percentile(weight / tokens, {1 - scarce}, tokens)")).first()[0] or 1.0
+    cells = rake(cells.drop("weight").withColumn("most", F.col("tokens") * F.lit(full)), dims)
+    chances = cells.select(*(F.col(dim).alias(f"_cell_{dim}") for dim in dims), F.least(F.lit(1.0), F.col("weight") / F.col("most")).alias("_chance"))
     same = [docs[dim].eqNullSafe(chances[f"_cell_{dim}"]) for dim in dims]
     docs = docs.join(broadcast_if_small(chances), same, "left").drop(*(f"_cell_{dim}" for dim in dims))
     draw = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) / F.lit(float(1 << 53))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from tessera.session import new_folder
 from tessera.sources.tables import read_table
 
 MAGIC = b"\x1f\x8b\x08"
+CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_BYTES = 1 << 16
 RECORD = (
@@ -148,15 +150,35 @@ def read_range(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
             at = source.data.find(MAGIC, 1)
             source.skip(at if at > 0 else max(len(source.data) - len(MAGIC) + 1, 1))
             continue
-        member, content = zlib.decompressobj(31), []
-        while True:
-            given = len(source.data)
-            content.append(member.decompress(source.data))
-            source.skip(given - len(member.unused_data))
-            if member.eof or not source.more():
-                break
+        start, member, content = source.at, zlib.decompressobj(31), []
+        try:
+            while not member.eof:
+                given = len(source.data)
+                content.append(member.decompress(source.data))
+                source.skip(given - len(member.unused_data))
+                if not member.eof and not source.more():
+                    break
+        except zlib.error:
+            pass
         if member.eof:
-            yield b"".join(content)
+            yield from split_records(b"".join(content))
+        else:  # damaged or cut off; another member may start anywhere behind its first byte
+            source = Range(file, start + 1)
+
+
+def split_records(content: bytes) -> Iterator[bytes]:
+    """The records of a member, by their stated lengths."""
+    at = 0
+    while content.startswith(b"WARC/", at):
+        body = content.find(b"\r\n\r\n", at) + 4
+        length = CONTENT_LENGTH.search(content, at, body) if body > 3 else None
+        if not length:
+            return
+        end = body + int(length[1])
+        yield content[at:end]
+        at = end
+        while content.startswith(b"\r\n", at):
+            at += 2
 
 
 def parse_record(content: bytes) -> tuple:
@@ -187,8 +209,8 @@ def read_warc(files: DataFrame, split_bytes: int = 64 << 20, with_payload: bool
     ``files`` holds their ``path``; other columns are ignored and repeated rows
     are read again.  Files are cut into ranges of ``split_bytes``, so one large
     archive occupies many tasks.  A response's digest and size come from its
-    payload, a revisit's from its headers.  Damaged or cut-off members are
-    passed over.  Without ``with_payload`` the payload is null.
+    payload, a revisit's from its headers.  A member may hold several records;
+    damaged or cut-off members are passed over.  Without ``with_payload`` the payload is null.
     """
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +240,8 @@ def read_warc(files: DataFrame, split_bytes: int = 64 << 20, with_payload: bool
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     parts = files.select("path").mapInArrow(ranges, "path string, start long")
-    return parts.repartition("path", "start").mapInArrow(read, RECORD)
+    # These rows are tiny, so without a stated number adaptive execution would give all of them to one task.
+    return parts.repartition(max(1, parts.count()), "path", "start").mapInArrow(read, RECORD)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Archives, embeddings, conversations, mixtures and components against plain versions of themselves."""
 
 import base64
+import gzip
 import hashlib
 import random
 
@@ -34,6 +35,41 @@ def test_archives_come_back(spark, tmp_path):
     assert warc.read_warc(warc.write_warc(none, str(tmp_path / "none"))).count() == 0
 
 
+def test_ranges_are_read_by_several_tasks_past_damage(spark, tmp_path):
+    def record(k):
+        block = f"page {k}".encode() * 9
+        head = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:{k}>\r\nContent-Length: {len(block)}"
+        return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    # Made-up archive: some members hold four records, and one is deliberately damaged in the middle.
+    members = [gzip.compress(b"".join(record(k + j) for j in range(4 if k % 3 else 1))) for k in range(0, 400, 4)]
+    members[50] = members[50][:40] + b"\xff" * 30 + members[50][70:]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members) + members[0][:30])
+    files = spark.createDataFrame([(str(tmp_path / "a.warc.gz"), "clash")], "path string, uri string")
+    found = warc.read_warc(files, 2000)
+    assert found.rdd.getNumPartitions() == -(-(tmp_path / "a.warc.gz").stat().st_size // 2000)
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    expected = {str(k + j) for k in range(0, 400, 4) for j in range(4 if k % 3 else 1) if k != 200}
+    assert len(rows) == len(expected) and {r.record_id for r in rows} == expected
+    assert all(bytes(r.payload) == f"page {r.record_id}".encode() * 9 for r in rows) and len({r.task for r in rows}) > 2
+
+
+@pytest.mark.parametrize("size", [6, 16, 64, 768])
+def test_cells_part_unrelated_vectors_and_join_close_ones(size):
+    rng = np.random.default_rng(9)
+    one, other = (lattice.unit_rows(rng.standard_normal((2000, size))) for _ in range(2))
+    aside = lattice.unit_rows(other - (one * other).sum(1, keepdims=True) * one)
+    close = 0.98 * one + np.sqrt(1 - 0.98**2) * aside
+
+    def meeting(a, b):
+        a, b = (lattice.cells(v, lattice.TABLES) for v in (a, b))
+        return (a[:, :, :, None] == b[:, :, None, :]).any((1, 2, 3)).mean()
+
+    assert meeting(one, close) > 0.98
+    if size > 8:
+        assert meeting(one, other) < 0.01
+
+
 @pytest.mark.parametrize("block", [2000, 7])
 def test_lattice_links_what_brute_force_links(spark, monkeypatch, block):
     monkeypatch.setattr(lattice, "BLOCK_VECTORS", block)
@@ -89,6 +125,20 @@ def test_mixture_meets_its_targets(spark):
     assert mixture.mix_documents(docs.where("false"), F.col("n")).count() == 0
 
 
+def test_samples_have_the_stated_shares(spark):
+    random.seed(9)
+    # The value 'b' is rare, and rarest in the language 'y', whose documents can't make up for it.
+    rows = [(k, random.choice("aaaaaaab"), random.choice("xxxy"), "t", 10, 0.5) for k in range(20_000)]
+    rows += [(20_000 + k, "c", None, None, 10, None) for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, n long, probability double")
+    aims = {"a": 6, "b": 3, "c": 0.1, "unknown": 5}
+    mixed = mixture.mix_documents(docs, F.col("n"), targets={"source": aims}).collect()
+    for tokens in (lambda r: r.n * r.probability, lambda r: r.n * r.sampled):
+        whole = sum(map(tokens, mixed))
+        for value, aim in (("a", 6 / 9.1), ("b", 3 / 9.1), ("c", 0.1 / 9.1)):
+            assert sum(tokens(r) for r in mixed if r.source == value) / whole == pytest.approx(aim, abs=0.02)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(7, k) for k in range(20, 40)] + [(1, 1), (None, 2), (7, 20)]
     found = {r.id: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
