@@ -23,7 +23,7 @@ them travels, however many documents hold a passage.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 
 import numpy as np
@@ -339,7 +339,8 @@ def settle_runs(runs: DataFrame, length: int) -> DataFrame:
 
 
 def keep_rest(texts: DataFrame, whole_characters: bool) -> DataFrame:
-    """``id``, ``n_bytes``, ``removed`` (merged stretches) and ``kept``, the remaining bytes."""
+    """``id``, ``n_bytes``, ``removed`` (merged stretches) and ``kept``, the remaining bytes; ``carried`` is passed along."""
+    passed = [field for field in texts.schema.fields if field.name in ("id", "carried")]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
@@ -361,15 +362,19 @@ def keep_rest(texts: DataFrame, whole_characters: bool) -> DataFrame:
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((len(data), [{"start": a, "stop": b} for a, b in merged], kept))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], ["id", "n_bytes", "removed", "kept"]
+                [*(batch.column(n) for n in names), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
+                [*names, "n_bytes", "removed", "kept"],
             )
 
     kinds = (pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])), pa.binary())
-    return texts.mapInArrow(keep, "id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary")
+    names = [field.name for field in passed]
+    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in passed)
+    return texts.mapInArrow(keep, f"{schema}, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary")
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False
+    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts in a document with a smaller id.
 
@@ -378,7 +383,9 @@ def remove_repeats(
     Strings never run from one document into the next and are judged on the
     input, not on what is left of it.  With ``whole_characters`` a character is
     removed as a whole or not at all, so ``kept`` is UTF-8 again.  Null counts as
-    empty.  Ids are integers that occur once; rows without one are left out.
+    empty.  Ids are integers that occur once; rows without one are left out.  The
+    columns that ``carry`` names come along in the struct ``carried``, which saves
+    joining them to the remaining texts.
     """
     if length < ANCHOR:
         raise ValueError(f"length must be at least {ANCHOR}")
@@ -388,9 +395,15 @@ def remove_repeats(
     # A text that an earlier document has as a whole is settled, and has nothing that others lack.
     firsts = keys.where(F.col("stop") >= length).groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     copies = keys.join(firsts.where("copies > 1"), "key").where("id > first").select("id", F.lit(0).cast("long").alias("start"), "stop")
-    placed = texts.repartition("id")  # all that follows reads this one shuffle
+    if carry:
+        carried = F.struct(*(F.col(name) for name in carry)).alias("carried")
+        placed = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), carried)
+        placed = placed.where("id is not null")
+    else:
+        placed = texts
+    placed = placed.repartition("id")  # all that follows reads this one shuffle
     # An anti-join would move in front of that shuffle and make it a second one.
-    distinct = placed.join(copies.select("id", F.lit(True).alias("copy")), "id", "left").where("copy is null").drop("copy")
+    distinct = placed.select("id", "text").join(copies.select("id", F.lit(True).alias("copy")), "id", "left").where("copy is null").drop("copy")
     members = distinct.join(shared_runs(distinct, length, size // BUCKET_BYTES + 8), "id")
     spans = settle_runs(cut_runs(members, length, frequent_anchors(texts, length)), length).union(copies)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
