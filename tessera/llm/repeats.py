@@ -6,15 +6,16 @@ windows have equal anchors, so runs meet by anchor:
 
 1. Copies of whole texts are settled.  Anchors that only one document has are set
    aside; what lies around them is new.
-2. The runs of shared anchors are cut out and brought together by anchor.  Those
-   of very frequent anchors are cut into single windows, which meet by a hash of
-   the whole window instead, so that no anchor's surroundings pile up in one task.
+2. The runs of shared anchors are cut out and brought together by anchor, sorted,
+   so that a task holds one anchor's surroundings at a time.  Those of very
+   frequent anchors, and of any whose surroundings outgrow a task's memory, are
+   cut into single windows, which meet by a hash of the whole window instead.
 3. A multi-string Burrows-Wheeler transform of each collection is built column
    by column: every round inserts one more symbol of every run, from the last to
    the first, in one sequential pass from one file to the next.  Common prefixes
-   grow by a symbol a round in the same way.  Windows that are equal over their
-   whole length lie side by side, and the smallest document id among them owns
-   the string.
+   are then compared in memory, one symbol further in every pass.  Windows that
+   are equal over their whole length lie side by side, and the smallest document
+   id among them owns the string.
 
 Copies inside one Arrow batch are settled there and then, so that only one of
 them travels, however many documents hold a passage.
@@ -41,9 +42,13 @@ RUN_WINDOWS = 64
 NOTHING = 0xFF  # occurs in no UTF-8 text
 COLLECTION_BYTES = 1 << 19
 BUCKET_BYTES = 32 << 20
-#: An anchor is frequent if this many texts have it among one in ``SAMPLE``.
+#: What a task holds of one anchor's surroundings at most.
+GROUP_BYTES = 8 << 20
+#: An anchor is frequent if this many texts have it among one in ``SAMPLE``, or more if that could be over ``MOST_FREQUENT`` anchors.
 FREQUENT = 100
 SAMPLE = 64
+MOST_FREQUENT = 1 << 20
+RUNS = "anchor long, id long, start long, stop long, content binary"
 
 
 def find_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -231,8 +236,17 @@ def window_owners(strings: list[bytes], docs: np.ndarray, length: int, folder: s
     return [least[end - size : end - length + 1] for end, size in zip(ends.tolist(), sizes.tolist())]
 
 
-def frequent_anchors(texts: DataFrame, length: int) -> frozenset[int]:
-    """Anchors of very many texts, judged by a sample; which ones are found has no influence on what is a repeat."""
+def window_key(window: bytes) -> int:
+    return int.from_bytes(blake2b(window, digest_size=8).digest(), "little", signed=True)
+
+
+def frequent_anchors(texts: DataFrame, length: int, size: int) -> frozenset[int]:
+    """Anchors of very many texts, judged by a sample; which ones are found has no influence on what is a repeat.
+
+    A text of n bytes has fewer than n anchors, so the sample's bytes limit how
+    many anchors reach a given count, and ``size``, the bytes of all texts, tells
+    which count keeps them below ``MOST_FREQUENT``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
@@ -245,7 +259,14 @@ def frequent_anchors(texts: DataFrame, length: int) -> frozenset[int]:
 
     sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0).select("text")
     counts = sample.mapInArrow(run, "anchor long, texts long").groupBy("anchor").agg(F.sum("texts").alias("texts"))
-    return frozenset(row.anchor for row in counts.where(F.col("texts") >= FREQUENT).collect())
+    least = max(FREQUENT, size // SAMPLE // MOST_FREQUENT)
+    return frozenset(row.anchor for row in counts.where(F.col("texts") >= least).collect())
+
+
+def run_batch(rows: list[tuple[int, int, int, int | None, bytes | None]]) -> pa.RecordBatch:
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "id", "start", "stop", "content"])
 
 
 def cut_runs(members: DataFrame, length: int, frequent: frozenset[int]) -> DataFrame:
@@ -272,34 +293,18 @@ def cut_runs(members: DataFrame, length: int, frequent: frozenset[int]) -> DataF
                     for k in range(count):
                         window = content[k : k + length]
                         if seen.setdefault(window, doc) == doc:
-                            key = int.from_bytes(blake2b(window, digest_size=8).digest(), "little", signed=True)
-                            rows.append((key, doc, start + k, None, window))
+                            rows.append((window_key(window), doc, start + k, None, window))
                         else:
                             rows.append((doc, doc, start + k, start + k + length, None))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            names = ["anchor", "id", "start", "stop", "content"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)], names)
+            yield run_batch(rows)
 
-    return members.mapInArrow(run, "anchor long, id long, start long, stop long, content binary")
+    return members.mapInArrow(run, RUNS)
 
 
 def settle_runs(runs: DataFrame, length: int) -> DataFrame:
     """``id``, ``start`` and ``stop`` of stretches whose windows all occur in documents with smaller ids."""
 
-    def collections(by_anchor: dict[int, dict[bytes, tuple[int, list[int]]]]) -> Iterator[list[tuple[bytes, int, list[int]]]]:
-        found, size = [], 0
-        while by_anchor:
-            _, contents = by_anchor.popitem()
-            if len(contents) > 1:
-                found += [(content, doc, starts) for content, (doc, starts) in contents.items()]
-                size += sum(map(len, contents))
-                if size > COLLECTION_BYTES:
-                    yield found
-                    found, size = [], 0
-        if found:
-            yield found
-
-    def stretches(collection: list[tuple[bytes, int, list[int]]], folder: str) -> Iterator[tuple[int, int, int]]:
+    def stretches(collection: list[tuple[bytes, int, list[int]]], folder: str) -> Iterator[tuple[int, int, int, int, None]]:
         docs = np.array([doc for _, doc, _ in collection], np.int64)
         owners = window_owners([content for content, _, _ in collection], docs, length, folder)
         for (_, doc, starts), owner in zip(collection, owners):
@@ -307,35 +312,67 @@ def settle_runs(runs: DataFrame, length: int) -> DataFrame:
             if taken.any():
                 edges = np.flatnonzero(np.diff(np.r_[False, taken, False])).tolist()
                 for start in starts:
-                    yield from ((doc, start + a, start + b - 1 + length) for a, b in zip(edges[::2], edges[1::2]))
+                    yield from ((doc, doc, start + a, start + b - 1 + length, None) for a, b in zip(edges[::2], edges[1::2]))
+
+    def windows(contents: dict[bytes, tuple[int, list[int]]]) -> Iterator[tuple[int, int, int, None, bytes]]:
+        for content, (doc, starts) in contents.items():
+            for k in range(len(content) - length + 1):
+                window = content[k : k + length]
+                key = window_key(window)
+                yield from ((key, doc, start + k, None, window) for start in starts)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_anchor: dict[int, dict[bytes, tuple[int, list[int]]]] = {}
-        for batch in batches:
-            rows = []
-            for anchor, doc, start, stop, content in zip(*(column.to_pylist() for column in batch.columns)):
-                if content is None:
-                    rows.append((doc, start, stop))
-                    continue
-                contents = by_anchor.setdefault(anchor, {})
-                first, starts = contents.setdefault(content, (doc, []))
-                if doc < first:  # all that were first until now are repeats
-                    rows += [(first, s, s + len(content)) for s in starts]
-                    contents[content] = doc, [start]
-                elif doc == first:
-                    starts.append(start)
-                else:
-                    rows.append((doc, start, start + len(content)))
-            yield table(rows)
+        """Settled stretches, and the windows of anchors with too much around them."""
+        collection, waiting = [], 0
+        anchor, contents, held, crowded = None, {}, 0, False
         with tempfile.TemporaryDirectory() as folder:
-            for collection in collections(by_anchor):
-                yield table(list(stretches(collection, folder)))
+            for batch in batches:
+                rows = []
+                for row in zip(*(column.to_pylist() for column in batch.columns)):
+                    key, doc, start, _, content = row
+                    if content is None:
+                        rows.append(row)
+                        continue
+                    if key != anchor:
+                        if crowded:
+                            rows += windows(contents)
+                        elif len(contents) > 1:
+                            collection += [(c, first, starts) for c, (first, starts) in contents.items()]
+                            waiting += held
+                            if waiting > COLLECTION_BYTES:
+                                rows += stretches(collection, folder)
+                                collection, waiting = [], 0
+                        anchor, contents, held, crowded = key, {}, 0, False
+                    if content not in contents:
+                        if held > GROUP_BYTES:
+                            yield run_batch(list(windows(contents)))
+                            contents, held, crowded = {}, 0, True
+                        contents[content] = doc, [start]
+                        held += len(content)
+                        continue
+                    first, starts = contents[content]
+                    if doc < first:  # all that were first until now are repeats
+                        rows += [(first, first, s, s + len(content), None) for s in starts]
+                        contents[content] = doc, [start]
+                    elif doc == first:
+                        starts.append(start)
+                    else:
+                        rows.append((doc, doc, start, start + len(content), None))
+                yield run_batch(rows)
+            if crowded:
+                yield run_batch(list(windows(contents)))
+            elif len(contents) > 1:
+                collection += [(c, first, starts) for c, (first, starts) in contents.items()]
+            if collection:
+                yield run_batch(list(stretches(collection, folder)))
 
-    def table(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
-        columns = np.array(rows, np.int64).reshape(-1, 3).T
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "start", "stop"])
+    def settled(rows: DataFrame) -> DataFrame:
+        return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(settle, RUNS)
 
-    return runs.repartition("anchor").mapInArrow(settle, "id long, start long, stop long")
+    found = cut(settled(runs))
+    # Equal windows are alone with their hash, so nothing is left over the second time.
+    rest = settled(found.where("stop is null"))
+    return found.where("stop is not null").union(rest).select("id", "start", "stop")
 
 
 def keep_rest(texts: DataFrame, whole_characters: bool) -> DataFrame:
@@ -405,7 +442,7 @@ def remove_repeats(
     # An anti-join would move in front of that shuffle and make it a second one.
     distinct = placed.select("id", "text").join(copies.select("id", F.lit(True).alias("copy")), "id", "left").where("copy is null").drop("copy")
     members = distinct.join(shared_runs(distinct, length, size // BUCKET_BYTES + 8), "id")
-    spans = settle_runs(cut_runs(members, length, frequent_anchors(texts, length)), length).union(copies)
+    spans = settle_runs(cut_runs(members, length, frequent_anchors(texts, length, size)), length).union(copies)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return keep_rest(placed.join(spans, "id", "left"), whole_characters).withColumnRenamed("id", id_col)
 

@@ -80,9 +80,10 @@ def test_no_task_holds_a_large_family(spark, monkeypatch):
     assert len(most) == 2 and max(most) <= 20
 
 
-@pytest.mark.parametrize("frequent", [100, 2])
-def test_repeats(docs, texts, monkeypatch, frequent):
+@pytest.mark.parametrize(("frequent", "group_bytes"), [(100, 8 << 20), (2, 8 << 20), (100, 100)])
+def test_repeats(docs, texts, monkeypatch, frequent, group_bytes):
     monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
     monkeypatch.setattr(repeats, "SAMPLE", 1)
     seen, expected = {}, {}
     for k, text in enumerate(texts):
