@@ -29,6 +29,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -327,12 +328,10 @@ def settle_runs(runs: DataFrame, length: int) -> DataFrame:
         anchor, contents, held, crowded = None, {}, 0, False
         with tempfile.TemporaryDirectory() as folder:
             for batch in batches:
-                rows = []
-                for row in zip(*(column.to_pylist() for column in batch.columns)):
-                    key, doc, start, _, content = row
-                    if content is None:
-                        rows.append(row)
-                        continue
+                known = batch.column("content").is_null()
+                yield batch.filter(known)
+                batch, rows = batch.filter(pc.invert(known)), []
+                for key, doc, start, content in zip(*(batch.column(n).to_pylist() for n in ("anchor", "id", "start", "content"))):
                     if key != anchor:
                         if crowded:
                             rows += windows(contents)
@@ -369,10 +368,8 @@ def settle_runs(runs: DataFrame, length: int) -> DataFrame:
     def settled(rows: DataFrame) -> DataFrame:
         return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(settle, RUNS)
 
-    found = cut(settled(runs))
     # Equal windows are alone with their hash, so nothing is left over the second time.
-    rest = settled(found.where("stop is null"))
-    return found.where("stop is not null").union(rest).select("id", "start", "stop")
+    return settled(settled(runs)).select("id", "start", "stop")
 
 
 def keep_rest(texts: DataFrame, whole_characters: bool) -> DataFrame:
