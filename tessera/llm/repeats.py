@@ -13,9 +13,9 @@ windows have equal anchors, so runs meet by anchor:
 3. A multi-string Burrows-Wheeler transform of each collection is built column
    by column: every round inserts one more symbol of every run, from the last to
    the first, in one sequential pass from one file to the next.  Common prefixes
-   are then compared in memory, one symbol further in every pass.  Windows that
-   are equal over their whole length lie side by side, and the smallest document
-   id among them owns the string.
+   are then compared in memory, twice as far in every pass.  Windows that are
+   equal over their whole length lie side by side, and the smallest document id
+   among them owns the string.
 
 Copies inside one Arrow batch are settled there and then, so that only one of
 them travels, however many documents hold a passage.
@@ -41,7 +41,7 @@ ANCHOR = 16
 #: A run of more windows, as in text that repeats itself, is cut.
 RUN_WINDOWS = 64
 NOTHING = 0xFF  # occurs in no UTF-8 text
-COLLECTION_BYTES = 1 << 19
+COLLECTION_BYTES = 1 << 18
 BUCKET_BYTES = 32 << 20
 #: What a task holds of one anchor's surroundings at most.
 GROUP_BYTES = 8 << 20
@@ -212,12 +212,16 @@ def sort_windows(strings: list[bytes], length: int, folder: str) -> tuple[np.nda
     order = order[: len(before) - count]
     symbols = before[order]
     fresh = np.r_[True, symbols[1:] != symbols[:-1]]
-    differs = np.zeros(len(before), bool)
-    for _ in range(length):
-        # Two neighbours that start alike still differ if anything between their remainders does.
-        steps = np.cumsum(differs, dtype=np.int32)[order]
-        differs[count:] = fresh
-        differs[count + 1 :] |= steps[1:] != steps[:-1]
+    one = np.r_[np.zeros(count, bool), fresh]
+    one_group, one_less = np.cumsum(one, dtype=np.int32), np.r_[np.arange(count), order]
+    # ``less`` tells where each suffix stands without the symbols compared so far.
+    differs, less = one.copy(), one_less
+    for bit in f"{length:b}"[1:]:
+        # Neighbours that start alike still differ if their remainders do: as many symbols again, and one more for odd counts.
+        for group, further in [(np.cumsum(differs, dtype=np.int32), less), (one_group, one_less)][: 1 + int(bit)]:
+            rest = group[less]
+            differs[1:] |= rest[1:] != rest[:-1]
+            less = further[less]
     rest = np.zeros(len(data) + 1, np.int64)
     rest[:-1] = np.repeat(ends, sizes) - np.arange(len(data))
     whole = rest[places] >= length
