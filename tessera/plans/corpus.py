@@ -167,10 +167,15 @@ def stem_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_stopword_lists(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         pcts: Iterable[int] = SWEEP_PCTS) -> DataFrame:
-    """Writes each threshold's list as ``[token]`` lines and returns the lines read back: ``pct, line``."""
+    """Writes each threshold's list as ``[token]`` lines and returns the lines read back: ``pct, line``.
+
+    The sweep is stored in the shared scratch folder first, so that all lists take one pass over the corpus.
+    """
+    pcts = list(pcts)
     out_dir = out_dir or new_folder(spark, "stopword-lists")
-    lists = stopword_threshold_sweep(spark, tables_dir, pcts)
-    write_stopword_lists(lists, out_dir, pcts)
+    table = new_folder(spark, "stopword-sweep")
+    stopword_threshold_sweep(spark, tables_dir, pcts).write.parquet(table)
+    write_stopword_lists(spark.read.parquet(table), out_dir, pcts)
     return read_stopword_lists(spark, out_dir)
 
 
