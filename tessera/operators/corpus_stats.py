@@ -38,12 +38,22 @@ def with_doc_ids(df: DataFrame, key: str = "path") -> DataFrame:
 
 
 def term_frequency(token_docs: DataFrame) -> DataFrame:
-    """``path, token, tf``: occurrences of each token in each document.
+    """``path, token, tf``: occurrences of each token in each document, one document per row.
 
-    When the input is already partitioned by path (as the latest-version
-    aggregate leaves it), the group-by on ``(path, token)`` adds no shuffle.
+    A document's tokens are sorted inside its row, where equal ones lie side by
+    side and need only be measured.  A task so holds one document at a time, not
+    the counts of all its documents.
     """
-    return explode_tokens(token_docs).groupBy("path", "token").agg(F.count("*").alias("tf"))
+    tokens, starts = F.col("tokens"), F.col("starts")
+    ordered = token_docs.select("path", F.sort_array("tokens").alias("tokens"))
+    firsts = F.transform(tokens, lambda token, i: F.when((i == 0) | (token != F.get(tokens, i - 1)), i))
+    runs = ordered.select("path", "tokens", F.array_compact(firsts).alias("starts"))
+    counts = F.transform(starts, lambda start, k: F.struct(
+        F.get(tokens, start).alias("token"),
+        (F.coalesce(F.get(starts, k + 1), F.size(tokens)) - start).cast("long").alias("tf"),
+    ))
+    # With a plain inline, Spark would test for empty arrays first and split and sort each text twice.
+    return runs.select("path", F.inline_outer(counts)).where(F.col("token").isNotNull())
 
 
 def document_frequency(token_docs: DataFrame, group: Iterable[str] = ()) -> DataFrame:

@@ -1,5 +1,7 @@
 """Hand-traced cases for text normalisation, tokens, sentences, lemmas and cleaning."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tessera.functions.text import normalize_for_stats, sentence_pieces, split_spaces, stem_suffixes, word_tokens
@@ -35,6 +37,18 @@ def test_stop_words_are_strict_and_shrink_with_the_threshold(spark):
     assert tf.agg(F.sum("tf")).first()[0] == tok.select(F.sum(F.size("tokens"))).first()[0]
 
 
+def test_terms_are_counted_inside_each_document(spark, capsys):
+    bodies = {"a": "to be or not to be", "b": "", "c": "be", "d": None, "e": "x " * 500 + "be"}
+    docs = spark.createDataFrame(list(bodies.items()), "path string, body string")
+    counts = cs.term_frequency(cs.token_arrays(docs))
+    expected = {(path, *item) for path, body in bodies.items() for item in Counter((body or "").split()).items()}
+    rows = [tuple(row) for row in counts.select("path", "token", "tf").collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+    # A grouping by path and token would hold the counts of all documents of a task at once.
+    counts.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
 def test_word_tokens_follow_the_first_matching_form(spark):
     df = one_column(spark, ["room's 10:30 well-known e.g. #tag (word)", "’s café 3.5 x"])
     rows = df.select(word_tokens("s").alias("t")).collect()
