@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators import corpus_stats as cs
 from tessera.operators import sentences as st
+from tessera.operators.sizing import spread_text
 from tessera.plans.corpus import latest_documents
+from tessera.sources.corpus import corpus_rows
 from tessera.sources.tables import read_table
 
 # Hashed term vectors have 2**20 buckets.
@@ -72,8 +74,14 @@ def lemmatize_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
                         _dictionary_rows(spark, tables_dir))
 
 
+def _spread_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest documents in parts whose tokens, regrouped into sentences, fit into a task's memory."""
+    return spread_text(latest_documents(spark, tables_dir), corpus_rows(spark, tables_dir), "path", "body")
+
+
 def _marked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = st.token_rows(_tokenized(spark, tables_dir), max_tokens=st.MAX_SENTENCE_TOKENS)
+    tokenized = st.sentence_tokens(st.split_sentences(_spread_documents(spark, tables_dir)))
+    rows = st.token_rows(tokenized, max_tokens=st.MAX_SENTENCE_TOKENS)
     lemmas = st.lemmatize(rows, lemma_dictionary(spark, tables_dir), _dictionary_rows(spark, tables_dir))
     return st.mark_stopwords(lemmas, stopword_union(spark, tables_dir), _stoplist_rows(spark, tables_dir))
 
@@ -105,7 +113,7 @@ def strip_non_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sentences of the whole corpus: ``path, sent_id, sentence``."""
-    return st.clean_sentences(latest_documents(spark, tables_dir), lemma_dictionary(spark, tables_dir),
+    return st.clean_sentences(_spread_documents(spark, tables_dir), lemma_dictionary(spark, tables_dir),
                               stopword_union(spark, tables_dir), dictionary_rows=_dictionary_rows(spark, tables_dir),
                               stoplist_rows=_stoplist_rows(spark, tables_dir))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tessera.operators import corpus_stats as cs
+from tessera.operators import sizing
 from tessera.plans import corpus
 from tests.oracle import duck_rows
 
@@ -43,3 +44,12 @@ def test_vocabulary_estimates_are_within_five_percent(spark, sf001):
     for c, (n, v) in exact.items():
         assert got[c][0] == n
         assert (got[c][1] == 0) if v == 0 else abs(got[c][1] - v) <= 0.05 * v
+
+
+def test_long_corpora_are_dealt_into_parts_by_their_text(spark, monkeypatch):
+    docs = spark.createDataFrame([(f"d{i}", "One two. Three four." * 50) for i in range(40)] + [("none", None)], "path string, body string")
+    assert sizing.spread_text(docs, docs, "path", "body") is docs
+    monkeypatch.setattr(sizing, "TASK_TEXT_BYTES", 1000)
+    parts = sizing.spread_text(docs, docs, "path", "body")
+    assert parts.rdd.getNumPartitions() == 40
+    assert sorted(parts.collect(), key=str) == sorted(docs.collect(), key=str)
