@@ -180,3 +180,21 @@ def test_nearest_neighbours_share_sentences_more_than_random_words(spark, sf001,
     neighbour_mean = sum(shared(r.query, r.word) for r in near) / len(near)
     random_mean = sum(shared(*rng.sample(words, 2)) for _ in range(len(near))) / len(near)
     assert neighbour_mean > random_mean
+
+
+def test_document_vectors_are_means_summed_in_place(spark, tmp_path, capsys):
+    tables = {
+        "corpus_docs": spark.sql("""SELECT path, 'c' AS collection, body, timestamp_ntz '2026-01-01' AS modified_at,
+            timestamp_ntz '2026-01-01' AS ingested_at FROM VALUES ('a', 'Red red blue. Red green'), ('b', 'Green'), ('c', NULL) t(path, body)"""),
+        "lemma_forms": spark.createDataFrame([("reds", "NOUN", "red")], "form string, pos string, lemma string"),
+        "word_lists": spark.createDataFrame([("stop_base", 1, "the")], "list_name string, line_no int, line string"),
+        "word_vectors": spark.createDataFrame(
+            [("red", [1.0, 0.0], 3), ("blue", [0.0, 2.0], 1), ("other", [9.0, 9.0], 1)], "word string, vector array<float>, word_count long"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = plans.document_vectors(spark, str(tmp_path))
+    assert [(r.path, r.vector) for r in found.collect()] == [("a", [0.75, 0.5])]
+    # An aggregate over vectors as values sorts one vector for each term of each document.
+    found.explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out
