@@ -150,3 +150,12 @@ def test_successors(spark):
     for size in (10, 10_000):
         found = {r.id: r.following for r in neighbours.with_next(rows, "id", "v", "following", size).collect()}
         assert found == {k: str(k - 3 if k else 999) for k in range(0, 1000, 3)}
+
+
+def test_components_send_no_table_through_the_driver(spark):
+    links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = components.connected_components(links)
+    assert found.where("component = 0").count() == 301
+    plan = found._jdf.queryExecution()
+    found.collect()
+    assert "SortMergeJoin" in plan.executedPlan().toString() and "Broadcast" not in plan.executedPlan().toString()
