@@ -10,12 +10,10 @@ windows have equal anchors, so runs meet by anchor:
    so that a task holds one anchor's surroundings at a time.  Those of very
    frequent anchors, and of any whose surroundings outgrow a task's memory, are
    cut into single windows, which meet by a hash of the whole window instead.
-3. A multi-string Burrows-Wheeler transform of each collection is built column
-   by column: every round inserts one more symbol of every run, from the last to
-   the first, in one sequential pass from one file to the next.  Common prefixes
-   are then compared in memory, twice as far in every pass.  Windows that are
-   equal over their whole length lie side by side, and the smallest document id
-   among them owns the string.
+3. A suffix array of each collection is built by prefix doubling: suffixes are
+   sorted by their first eight bytes, then by about twice as many in every pass.
+   Windows that are equal over their whole length lie side by side, and the
+   smallest document id among them owns the string.
 
 Copies inside one Arrow batch are settled there and then, so that only one of
 them travels, however many documents hold a passage.
@@ -23,7 +21,6 @@ them travels, however many documents hold a passage.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 
@@ -160,78 +157,40 @@ def shared_runs(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     return found.groupBy("id").agg(F.collect_list("run").alias("runs"))
 
 
-def merge_column(old: np.ndarray, new: np.ndarray, places: np.ndarray, folder: str) -> np.ndarray:
-    """Write a new file with the new symbols at ``places`` and the old ones, in order, everywhere else."""
-    size = len(old) + len(new)
-    stay = np.ones(size, bool)
-    stay[places] = False
-    with tempfile.TemporaryFile(dir=folder) as file:
-        file.truncate(size)
-        merged = np.memmap(file, np.uint8, "r+", shape=size)
-    merged[stay] = old
-    merged[places] = new
-    return merged
+def places_in_order(keys: np.ndarray) -> np.ndarray:
+    """For each key the number of smaller distinct ones."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    rank = np.empty(len(keys), np.uint64)
+    rank[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]], dtype=np.uint32)
+    return rank
 
 
-def ranks(before: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes by the symbol in front of them, and for each suffix where the one with that symbol added stands."""
-    order = np.argsort(before, kind="stable")
-    rank = np.empty(len(order), np.int32)
-    rank[order] = np.arange(count, count + len(order), dtype=np.int32)
-    return order, rank
+def sort_windows(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array of the strings: where in the joined strings each window starts, in sorted order.
 
-
-def sort_windows(strings: list[bytes], length: int, folder: str) -> tuple[np.ndarray, np.ndarray]:
-    """All windows of the strings, in sorted order, as places in the joined strings, and whether each differs from the last.
-
-    ``before`` is the transform: the symbol in front of each suffix, in the order of the suffixes.
+    Suffixes are sorted by their first ``length`` bytes, and those with fewer are
+    left out.  The second array tells whether each window differs from the last.
     """
-    count = len(strings)
     sizes = np.array([len(s) for s in strings])
     data = np.frombuffer(b"".join(strings), np.uint8)
-    ends = np.cumsum(sizes)
-    # The first column has the empty suffix of each string, in the order of the strings.
-    before = data[ends - 1].copy()
-    active, at = np.arange(count), np.arange(count)
-    for done in range(1, int(sizes.max()) + 1):
-        # A suffix that gets a symbol in front comes after all that start with less, in the order of its old place.
-        at = ranks(before, count)[1][at]
-        following = np.where(sizes[active] > done, data[np.maximum(ends[active] - done - 1, 0)], NOTHING)
-        before = merge_column(before, following, at, folder)
-        left = sizes[active] > done
-        active, at = active[left], at[left]
-    before = np.array(before)
-    order, rank = ranks(before, count)
-    places = np.full(len(before), len(data), np.int64)
-    active, at = np.arange(count), np.arange(count)
-    for done in range(1, int(sizes.max()) + 1):
-        at = rank[at]
-        places[at] = ends[active] - done
-        left = sizes[active] > done
-        active, at = active[left], at[left]
-    order = order[: len(before) - count]
-    symbols = before[order]
-    fresh = np.r_[True, symbols[1:] != symbols[:-1]]
-    one = np.r_[np.zeros(count, bool), fresh]
-    one_group, one_less = np.cumsum(one, dtype=np.int32), np.r_[np.arange(count), order]
-    # ``less`` tells where each suffix stands without the symbols compared so far.
-    differs, less = one.copy(), one_less
-    for bit in f"{length:b}"[1:]:
-        # Neighbours that start alike still differ if their remainders do: as many symbols again, and one more for odd counts.
-        for group, further in [(np.cumsum(differs, dtype=np.int32), less), (one_group, one_less)][: 1 + int(bit)]:
-            rest = group[less]
-            differs[1:] |= rest[1:] != rest[:-1]
-            less = further[less]
-    rest = np.zeros(len(data) + 1, np.int64)
-    rest[:-1] = np.repeat(ends, sizes) - np.arange(len(data))
-    whole = rest[places] >= length
-    group = np.cumsum(differs)[whole]
-    return places[whole], np.r_[True, group[1:] != group[:-1]] if len(group) else np.zeros(0, bool)
-
-
-def window_owners(strings: list[bytes], docs: np.ndarray, length: int, folder: str) -> list[np.ndarray]:
+    rank = places_in_order(np.ndarray(len(data) - 7, ">u8", data, 0, (1,)).astype(np.uint64))
+    known = 8
+    while known < length:
+        # What follows the bytes compared so far has a rank too; at the end both may overlap.
+        step = min(known, length - known)
+        rank = places_in_order(rank[:-step] << np.uint64(32) | rank[step:])
+        known += step
+    rest = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))
+    places = np.flatnonzero(rest >= length)  # no other suffix is compared beyond the end of its string
+    places = places[np.argsort(rank[places])]
+    ordered = rank[places]
+    return places, np.r_[True, ordered[1:] != ordered[:-1]]
+
+
+def window_owners(strings: list[bytes], docs: np.ndarray, length: int) -> list[np.ndarray]:
     """For each string, the smallest document id that has each of its windows."""
-    places, first = sort_windows(strings, length, folder)
+    places, first = sort_windows(strings, length)
     sizes = np.array([len(s) for s in strings])
     ends = np.cumsum(sizes)
     owner = docs[np.searchsorted(ends, places, "right")]
@@ -309,9 +268,9 @@ def cut_runs(members: DataFrame, length: int, frequent: frozenset[int]) -> DataF
 def settle_runs(runs: DataFrame, length: int) -> DataFrame:
     """``id``, ``start`` and ``stop`` of stretches whose windows all occur in documents with smaller ids."""
 
-    def stretches(collection: list[tuple[bytes, int, list[int]]], folder: str) -> Iterator[tuple[int, int, int, int, None]]:
+    def stretches(collection: list[tuple[bytes, int, list[int]]]) -> Iterator[tuple[int, int, int, int, None]]:
         docs = np.array([doc for _, doc, _ in collection], np.int64)
-        owners = window_owners([content for content, _, _ in collection], docs, length, folder)
+        owners = window_owners([content for content, _, _ in collection], docs, length)
         for (_, doc, starts), owner in zip(collection, owners):
             taken = owner < doc
             if taken.any():
@@ -330,44 +289,43 @@ def settle_runs(runs: DataFrame, length: int) -> DataFrame:
         """Settled stretches, and the windows of anchors with too much around them."""
         collection, waiting = [], 0
         anchor, contents, held, crowded = None, {}, 0, False
-        with tempfile.TemporaryDirectory() as folder:
-            for batch in batches:
-                known = batch.column("content").is_null()
-                yield batch.filter(known)
-                batch, rows = batch.filter(pc.invert(known)), []
-                for key, doc, start, content in zip(*(batch.column(n).to_pylist() for n in ("anchor", "id", "start", "content"))):
-                    if key != anchor:
-                        if crowded:
-                            rows += windows(contents)
-                        elif len(contents) > 1:
-                            collection += [(c, first, starts) for c, (first, starts) in contents.items()]
-                            waiting += held
-                            if waiting > COLLECTION_BYTES:
-                                rows += stretches(collection, folder)
-                                collection, waiting = [], 0
-                        anchor, contents, held, crowded = key, {}, 0, False
-                    if content not in contents:
-                        if held > GROUP_BYTES:
-                            yield run_batch(list(windows(contents)))
-                            contents, held, crowded = {}, 0, True
-                        contents[content] = doc, [start]
-                        held += len(content)
-                        continue
-                    first, starts = contents[content]
-                    if doc < first:  # all that were first until now are repeats
-                        rows += [(first, first, s, s + len(content), None) for s in starts]
-                        contents[content] = doc, [start]
-                    elif doc == first:
-                        starts.append(start)
-                    else:
-                        rows.append((doc, doc, start, start + len(content), None))
-                yield run_batch(rows)
-            if crowded:
-                yield run_batch(list(windows(contents)))
-            elif len(contents) > 1:
-                collection += [(c, first, starts) for c, (first, starts) in contents.items()]
-            if collection:
-                yield run_batch(list(stretches(collection, folder)))
+        for batch in batches:
+            known = batch.column("content").is_null()
+            yield batch.filter(known)
+            batch, rows = batch.filter(pc.invert(known)), []
+            for key, doc, start, content in zip(*(batch.column(n).to_pylist() for n in ("anchor", "id", "start", "content"))):
+                if key != anchor:
+                    if crowded:
+                        rows += windows(contents)
+                    elif len(contents) > 1:
+                        collection += [(c, first, starts) for c, (first, starts) in contents.items()]
+                        waiting += held
+                        if waiting > COLLECTION_BYTES:
+                            rows += stretches(collection)
+                            collection, waiting = [], 0
+                    anchor, contents, held, crowded = key, {}, 0, False
+                if content not in contents:
+                    if held > GROUP_BYTES:
+                        yield run_batch(list(windows(contents)))
+                        contents, held, crowded = {}, 0, True
+                    contents[content] = doc, [start]
+                    held += len(content)
+                    continue
+                first, starts = contents[content]
+                if doc < first:  # all that were first until now are repeats
+                    rows += [(first, first, s, s + len(content), None) for s in starts]
+                    contents[content] = doc, [start]
+                elif doc == first:
+                    starts.append(start)
+                else:
+                    rows.append((doc, doc, start, start + len(content), None))
+            yield run_batch(rows)
+        if crowded:
+            yield run_batch(list(windows(contents)))
+        elif len(contents) > 1:
+            collection += [(c, first, starts) for c, (first, starts) in contents.items()]
+        if collection:
+            yield run_batch(list(stretches(collection)))
 
     def settled(rows: DataFrame) -> DataFrame:
         return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(settle, RUNS)

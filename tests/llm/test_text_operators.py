@@ -100,6 +100,19 @@ def test_repeats(docs, texts, monkeypatch, frequent, group_bytes):
         bytes(row.kept).decode()
 
 
+@pytest.mark.parametrize("length", [16, 17, 50])
+def test_windows_are_sorted_whole(length):
+    """Strings of few letters, whose windows often agree for long; the last one is cut from the first."""
+    rng = random.Random(length)
+    strings = [bytes(rng.choices(b"ab\xc3\x00", [20, 1, 1, 1], k=rng.randint(length, 90))) for _ in range(60)]
+    strings.append(strings[0][:length])
+    places, first = repeats.sort_windows(strings, length)
+    joined = b"".join(strings)
+    windows = [joined[at : at + length] for at in places]
+    assert windows == sorted(s[k : k + length] for s in strings for k in range(len(s) - length + 1))
+    assert first.tolist() == [True, *(a != b for a, b in zip(windows, windows[1:]))]
+
+
 def test_surroundings_of_a_frequent_line_are_spread(spark, monkeypatch):
     """Made-up pages with one line between fields that differ."""
     rows = [(k, f"{k * 7919:020d} this line is on all pages {k * 104729:020d}") for k in range(1000)]
