@@ -397,9 +397,10 @@ def remove_repeats(
         placed = placed.where("id is not null")
     else:
         placed = texts
-    placed = placed.repartition("id")  # all that follows reads this one shuffle
-    # An anti-join would move in front of that shuffle and make it a second one.
-    distinct = placed.select("id", "text").join(copies.select("id", F.lit(True).alias("copy")), "id", "left").where("copy is null").drop("copy")
+    # All that follows reads this one shuffle, and so takes all of its columns: with fewer it would be a second one.
+    placed = placed.repartition("id")
+    # An anti-join would move in front of that shuffle and make it a second one too.
+    distinct = placed.join(copies.select("id", F.lit(True).alias("copy")), "id", "left").where("copy is null").drop("copy")
     members = distinct.join(shared_runs(distinct, length, size // BUCKET_BYTES + 8), "id")
     spans = settle_runs(cut_runs(members, length, frequent_anchors(texts, length, size)), length).union(copies)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))

@@ -113,6 +113,17 @@ def test_windows_are_sorted_whole(length):
     assert first.tolist() == [True, *(a != b for a, b in zip(windows, windows[1:]))]
 
 
+def test_texts_with_carried_columns_are_shuffled_once(spark, docs):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan is then whole before it runs
+    try:
+        plan = repeats.remove_repeats(docs, carry=["lang"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(id" in line and "REPARTITION_BY_COL" in line]
+    assert len([line for line in shuffles if "ReusedExchange" not in line]) == 1
+
+
 def test_surroundings_of_a_frequent_line_are_spread(spark, monkeypatch):
     """Made-up pages with one line between fields that differ."""
     rows = [(k, f"{k * 7919:020d} this line is on all pages {k * 104729:020d}") for k in range(1000)]
