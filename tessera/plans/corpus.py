@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import corpus_stats as cs
 from tessera.operators.sentences import stem_tokens as stem_token_rows
-from tessera.operators.sizing import broadcast_if_small
+from tessera.operators.sizing import broadcast_if_small, spread_text
 from tessera.session import new_folder
 from tessera.sources.corpus import corpus_rows, documents, scan_whole_text as distinct_file_rows
 from tessera.sources.sinks import read_stopword_lists, write_stopword_lists
@@ -115,8 +115,12 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_tfidf_terms_per_doc(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """The ``k`` most distinctive tokens of each document: ``path, rank, token, tf_idf``."""
-    return cs.top_terms_per_doc(tf_idf(spark, tables_dir), k)
+    """The ``k`` most distinctive tokens of each document: ``path, rank, token, tf_idf``.
+
+    Weights are sorted by document, so the documents are dealt into parts whose terms fit into a task's memory.
+    """
+    docs = spread_text(latest_documents(spark, tables_dir), corpus_rows(spark, tables_dir), "path", "body")
+    return cs.top_terms_per_doc(_weights(spark, tables_dir, docs), k)
 
 
 def collection_stopwords(spark: SparkSession, tables_dir: str, pct: int = 50) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import joins as jn
 from tessera.operators import sequences as sq
+from tessera.operators import sizing
 from tessera.plans import corpus, markup, pairs, sentences, sequences
 from tessera.sources.tables import read_table
 
@@ -49,6 +50,11 @@ def test_terms_are_not_shuffled_to_meet_their_document_frequencies(spark, sf0001
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
 
 
+def test_weights_are_ranked_in_parts_sized_by_text(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_TEXT_BYTES", 1000)
+    assert "REPARTITION_BY_NUM" in plan_of(corpus.top_tfidf_terms_per_doc(spark, sf0001))
+
+
 def test_id_join_after_range_placement_adds_no_exchange(spark, sf0001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
