@@ -1,162 +1,171 @@
-"""Each sequence's steps as streaming state: sorted blocks, of which a batch touches only those it adds to.
-
-The state of a sequence is an ordered map cut into blocks of at most
-twice ``BLOCK_STEPS`` steps and a small index of the blocks' first steps.  A step
-that arrives in time goes to the end of the last block.  A late one goes into the
-block where it belongs; only that block, and at its edge the one beside it, is
-read.  So the cost of a batch follows its steps, not the length of the
-sequences that these belong to.
+"""Each sequence's steps as a stored table, of which a batch reads only the days that it adds to.
+
+Every micro-batch is appended to a table of steps cut by day.  The sequences that
+it touches are then read from the earliest day that they got a step for, together
+with the last symbol before it, and passed over once in order.  All of that is
+done in bulk, so the cost of a batch follows its steps, neither the number of
+sequences that they belong to nor the length of these.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from tessera.streaming.batch_sink import STEP_SCHEMA, run_to_completion, write_batch
+from tessera.streaming.batch_sink import STEP_SCHEMA, path_exists, run_to_completion, write_batch
 
 BLOCK_STEPS = 2048
-BLOCK_STEPS = 2048
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-#: What a batch reports for each sequence and for each block that it changed.
+DAY_MICROS = 24 * 3600 * 1_000_000
+STORED_SCHEMA = "seq_id long, step_id long, symbol string, ts long, received long, batch long, day int"
+#: What a batch reports: one row of counts for each sequence, and the runs of each day that it changed, in blocks.
 CHANGE_SCHEMA = (
-    "seq_id long, late_steps long, splits long, merged long, added long, "
-    "block int, first_ts long, first_step long, run_lengths array<long>, run_symbols array<string>"
+    "seq_id long, late_steps long, splits long, merged long, added long, day int, part int, "
+    "first_ts long, first_step long, run_lengths array<long>, run_symbols array<string>, last_symbol string"
 )
+ARROW_SCHEMA = pa.schema([
+    *((name, pa.int64()) for name in ("seq_id", "late_steps", "splits", "merged", "added")),
+    ("day", pa.int32()), ("part", pa.int32()), ("first_ts", pa.int64()), ("first_step", pa.int64()),
+    ("run_lengths", pa.list_(pa.int64())), ("run_symbols", pa.list_(pa.string())), ("last_symbol", pa.string()),
+])
+#: Stands for a neighbour that isn't there; a symbol may be null.
+NOTHING = object()
+
+
+class SequencePass:
+    """One pass over a sequence's steps in order: late new steps by what they did, and the runs of changed days."""
+
+    def __init__(self, seq_id: int, block_steps: int) -> None:
+        self.seq_id, self.block_steps = seq_id, block_steps
+        self.splits = self.merged = self.added = 0
+        # Steps that no step to their right has preceded in arrival yet: arrival, symbol, symbol before it then.
+        self.waiting: list[tuple] = []
+        self.key = self.day = None
+        self.blocks: list[tuple] = []
+        self.size, self.changed = 0, False
+
+    def arrive(self, arrival: int | None, symbol: str | None) -> None:
+        """Settle the steps that came after this one did, and find what stood before it; stored steps have no ``arrival``."""
+        waiting = self.waiting
+        while waiting and waiting[-1][0] is not None and (arrival is None or waiting[-1][0] > arrival):
+            _, late, before = waiting.pop()
+            if late == before or late == symbol:
+                self.merged += 1
+            elif before == symbol:
+                self.splits += 1
+            else:
+                self.added += 1
+        before = waiting[-1][1] if waiting else NOTHING
+        if arrival is None:
+            waiting.clear()
+        waiting.append((arrival, symbol, before))
+
+    def add(self, ts: int, step_id: int, symbol: str | None, arrival: int | None, day: int) -> Iterator[tuple]:
+        """Take the next step; copies of the last one change nothing."""
+        if self.key == (ts, step_id):
+            return
+        if day != self.day:
+            yield from self.finished_day()
+            self.day = day
+        self.key = ts, step_id
+        self.arrive(arrival, symbol)
+        self.changed |= arrival is not None
+        if self.size % self.block_steps == 0:
+            self.blocks.append((ts, step_id, [], []))
+        self.size += 1
+        _, _, lengths, symbols = self.blocks[-1]
+        if symbols and symbols[-1] == symbol:
+            lengths[-1] += 1
+        else:
+            lengths.append(1)
+            symbols.append(symbol)
 
-
-class StoredSteps:
-    """The blocks of one sequence, read when needed and written back if changed."""
-
-    def __init__(self, blocks, index, block_steps: int) -> None:
-        self.blocks, self.index, self.block_steps = blocks, index, block_steps
-        times, steps, numbers = index.get() if index.exists() else ([], [], [])
-        self.starts, self.numbers = list(zip(times, steps)), list(numbers)
-        self.read: dict[int, tuple[list, list]] = {}
-        self.changed: set[int] = set()
-
-    def block(self, place: int) -> tuple[list, list]:
-        """The sorted ``(ts, step_id)`` keys and the symbols of the block at a place of the index."""
-        number = self.numbers[place]
-        if number not in self.read:
-            times, steps, symbols = self.blocks.getValue((number,))
-            self.read[number] = list(zip(times, steps)), list(symbols)
-        return self.read[number]
-
-    def add(self, key: tuple[int, int], symbol: str | None) -> tuple[bool, list]:
-        """Add a step; whether it is new, and the symbols directly before and after it, each in a list that may be empty."""
-        if not self.numbers:
-            self.starts, self.numbers, self.read[0] = [key], [0], ([key], [symbol])
-            self.changed.add(0)
-            return True, [[], []]
-        place = max(bisect_right(self.starts, key) - 1, 0)
-        keys, symbols = self.block(place)
-        at = bisect_left(keys, key)
-        if at < len(keys) and keys[at] == key:
-            return False, [[], []]
-        before, after = symbols[max(at - 1, 0) : at], symbols[at : at + 1]
-        if not before and place > 0:
-            before = self.block(place - 1)[1][-1:]
-        if not after and place + 1 < len(self.numbers):
-            after = self.block(place + 1)[1][:1]
-        keys.insert(at, key)
-        symbols.insert(at, symbol)
-        self.starts[place] = keys[0]
-        self.changed.add(self.numbers[place])
-        if len(keys) > 2 * self.block_steps:
-            new = len(self.numbers)
-            self.read[new] = keys[self.block_steps :], symbols[self.block_steps :]
-            del keys[self.block_steps :], symbols[self.block_steps :]
-            self.starts.insert(place + 1, self.read[new][0][0])
-            self.numbers.insert(place + 1, new)
-            self.changed.add(new)
-        return True, [before, after]
-
-    def save(self) -> None:
-        for number in self.changed:
-            keys, symbols = self.read[number]
-            times, steps = zip(*keys)
-            self.blocks.updateValue((number,), (list(times), list(steps), symbols))
+    def finished_day(self) -> Iterator[tuple]:
         if self.changed:
-            times, steps = zip(*self.starts)
-            self.index.update((list(times), list(steps), self.numbers))
+            for part, block in enumerate(self.blocks):
+                yield self.seq_id, 0, 0, 0, 0, self.day, part, *block, block[3][-1]
+        self.blocks, self.size, self.changed = [], 0, False
 
+    def finish(self) -> Iterator[tuple]:
+        yield from self.finished_day()
+        late = self.splits + self.merged + self.added
+        yield self.seq_id, late, self.splits, self.merged, self.added, *[None] * 7
 
-def runs_of(symbols: list) -> tuple[list[int], list]:
-    """Lengths and symbols of the runs of equal symbols, null equal to null."""
-    lengths: list[int] = []
-    found: list = []
-    for symbol in symbols:
-        if found and found[-1] == symbol:
-            lengths[-1] += 1
-        else:
-            lengths.append(1)
-            found.append(symbol)
-    return lengths, found
-
-
-class FollowSteps(StatefulProcessor):
-    """Adds a batch's steps in their order of arrival and reports late ones and changed blocks."""
-
-    def __init__(self, block_steps: int = BLOCK_STEPS) -> None:
-        self.block_steps = block_steps
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.blocks = handle.getMapState("blocks", "block int", "ts array<long>, step_id array<long>, symbol array<string>")
-        self.index = handle.getValueState("index", "ts array<long>, step_id array<long>, block array<int>")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(rows).sort_values(["received", "ts", "step_id"])
-        stored = StoredSteps(self.blocks, self.index, self.block_steps)
-        splits = merged = added = 0
-        for ts, step_id, symbol in zip(arrived["ts"].tolist(), arrived["step_id"].tolist(), arrived["symbol"].tolist()):
-            new, (before, after) = stored.add((ts, step_id), symbol)
-            if not new or not after:
-                continue
-            if symbol in before or symbol in after:
-                merged += 1
-            elif before == after:
-                splits += 1
-            else:
-                added += 1
-        stored.save()
-        reports = [(key[0], splits + merged + added, splits, merged, added, None, None, None, None, None)]
-        for start, number in zip(stored.starts, stored.numbers):
-            if number in stored.changed:
-                reports.append((key[0], 0, 0, 0, 0, number, *start, *runs_of(stored.read[number][1])))
-        yield pd.DataFrame(reports, columns=[field.split()[0] for field in CHANGE_SCHEMA.split(", ")]).astype(
-            {"block": "Int32", "first_ts": "Int64", "first_step": "Int64"})
 
-    def close(self) -> None:
-        pass
+def pass_over(steps: DataFrame, block_steps: int) -> DataFrame:
+    """What ``SequencePass`` reports for steps with an ``arrival`` (null if stored before) and a ``day`` (null for a last symbol)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, found = None, []
+        for batch in batches:
+            for seq_id, ts, step_id, symbol, arrival, day in zip(*(column.to_pylist() for column in batch.columns)):
+                if current is None or current.seq_id != seq_id:
+                    if current is not None:
+                        found.extend(current.finish())
+                    current = SequencePass(seq_id, block_steps)
+                if day is None:
+                    current.arrive(None, symbol)
+                else:
+                    found.extend(current.add(ts, step_id, symbol, arrival, day))
+            yield reported(found)
+            found = []
+        if current is not None:
+            yield reported(list(current.finish()))
+
+    def reported(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [[]] * len(ARROW_SCHEMA)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ARROW_SCHEMA)], schema=ARROW_SCHEMA)
+
+    placed = steps.repartition("seq_id").sortWithinPartitions("seq_id", F.col("day").isNotNull(), "ts", "step_id", "batch", "arrival")
+    return placed.select("seq_id", "ts", "step_id", "symbol", "arrival", "day").mapInArrow(run, CHANGE_SCHEMA)
+
 
+def read_changes(spark: SparkSession, changes: str) -> DataFrame:
+    """What all batches reported, with the number of each ``batch``."""
+    return spark.read.schema(f"{CHANGE_SCHEMA}, batch long").parquet(changes)
 
-def follow_steps(spark: SparkSession, source_dir: str, changes: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
+
+def touched_steps(spark: SparkSession, stored: str, changes: str, batch_id: int) -> DataFrame:
+    """The steps of a batch and the stored ones of the same sequences, from the first day that each got a step for.
+
+    One row without a day holds the last symbol before that day, if there is one.
+    """
+    steps = spark.read.schema(STORED_SCHEMA).parquet(stored)
+    new = steps.where(F.col("batch") == batch_id).withColumn("arrival", F.col("received"))
+    if batch_id == 0 or not path_exists(spark, changes):
+        return new
+    first = new.agg(F.min("day")).first()[0]
+    if first is None:
+        return new
+    lows = new.groupBy(F.col("seq_id").alias("touched")).agg(F.min("day").alias("low"))
+    same = F.col("seq_id").eqNullSafe(F.col("touched"))
+    earlier = steps.where((F.col("batch") < batch_id) & (F.col("day") >= first)).withColumn("arrival", F.lit(None).cast("long"))
+    earlier = earlier.join(lows, same & (F.col("day") >= F.col("low"))).select(new.columns)
+    blocks = read_changes(spark, changes).where((F.col("batch") < batch_id) & F.col("day").isNotNull())
+    before = blocks.select("seq_id", "day", "batch", "part", "last_symbol").join(lows, same & (F.col("day") < F.col("low")))
+    last = F.max(F.struct("day", "part", "batch", "last_symbol"))["last_symbol"].alias("symbol")
+    return new.unionByName(earlier).unionByName(before.groupBy("seq_id").agg(last), allowMissingColumns=True)
+
+
+def follow_steps(spark: SparkSession, source_dir: str, work_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
                  available_now: bool = True, block_steps: int = BLOCK_STEPS):
-    """Streams step files (oldest first) and writes what each batch changed to ``changes``; returns the finished query.
+    """Streams step files (oldest first) into ``<work_dir>/steps`` and writes what each batch changed to ``<work_dir>/changes``.
 
     Files must hold the steps in their order of arrival; how they are dealt into
     batches makes no difference.  A rerun with the same checkpoint goes on after
-    the last finished batch.
+    the last finished batch.  Returns the finished query.
     """
+    stored, changes = f"{work_dir}/steps", f"{work_dir}/changes"
     stream = spark.readStream.schema(STEP_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
     micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {})"
     steps = stream.select("seq_id", "step_id", "symbol", F.expr(micros.format("ts")).alias("ts"),
                           F.expr(micros.format("received_at")).alias("received"))
-    found = steps.groupBy("seq_id").transformWithStateInPandas(FollowSteps(block_steps), CHANGE_SCHEMA, "Append", "None")
+    steps = steps.withColumn("day", F.floor(F.col("ts") / DAY_MICROS).cast("int"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes, batch_id)
-
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, ROCKSDB)
-    try:
-        return run_to_completion(found.writeStream.outputMode("append").foreachBatch(process), checkpoint_dir, available_now)
-    finally:
-        spark.conf.set(setting, before) if before else spark.conf.unset(setting)
+        write_batch(batch, stored, batch_id, ["day"])
+        write_batch(pass_over(touched_steps(spark, stored, changes, batch_id), block_steps), changes, batch_id)
+
+    return run_to_completion(steps.writeStream.outputMode("append").foreachBatch(process), checkpoint_dir, available_now)

@@ -1,9 +1,9 @@
 """Streaming run-length encoding of event sequences, and what late events did to the runs.
 
 Both read the changes that ``ordered_steps.follow_steps`` writes: the counts of
-each batch's late steps, and the runs of every block of steps that a batch
-changed.  A late event may split or merge runs; the runs of its block are then
-written anew, and those of the other blocks stay.
+each batch's late steps, and the runs of every day that a batch changed.  A late
+event may split or merge runs; the runs of its day are then written anew, and
+those of the other days stay.
 """
 
 from __future__ import annotations
@@ -11,25 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.streaming.ordered_steps import BLOCK_STEPS, follow_steps
+from tessera.streaming.ordered_steps import BLOCK_STEPS, follow_steps, read_changes
 
 
 def encode_stream(spark: SparkSession, source_dir: str, work_dir: str, checkpoint_dir: str,
                   max_files_per_trigger: int = 1, available_now: bool = True, block_steps: int = BLOCK_STEPS):
-    """Streams step files (oldest first) and maintains ``<work_dir>/changes``; returns the finished query."""
-    return follow_steps(spark, source_dir, f"{work_dir}/changes", checkpoint_dir, max_files_per_trigger, available_now,
-                        block_steps)
+    """Streams step files (oldest first) and maintains the tables in ``work_dir``; returns the finished query."""
+    return follow_steps(spark, source_dir, work_dir, checkpoint_dir, max_files_per_trigger, available_now, block_steps)
 
 
 def read_runs(spark: SparkSession, work_dir: str) -> DataFrame:
     """``seq_id, run_id, run_len, symbol``: the runs of each sequence as they stand now.
 
-    Each block's runs come from the last batch that changed it.  One row per
+    A day's runs are kept in blocks, which come from the last batch that changed that day.  One row per
     block tells how many runs lie before it and whether it goes on with the last
     one, so no task sorts the steps or runs of a long sequence.
     """
-    changes = spark.read.parquet(f"{work_dir}/changes").where(F.col("block").isNotNull())
-    latest = changes.groupBy("seq_id", "block").agg(
+    changes = read_changes(spark, f"{work_dir}/changes").where(F.col("day").isNotNull())
+    latest = changes.groupBy("seq_id", "day", "part").agg(
         F.max_by(F.struct("first_ts", "first_step", "run_lengths", "run_symbols"), "batch").alias("b")).select("seq_id", "b.*")
     order = Window.partitionBy("seq_id").orderBy("first_ts", "first_step")
     first, last = F.struct(F.get("run_symbols", F.lit(0)).alias("s")), F.struct(F.element_at("run_symbols", -1).alias("s"))
@@ -50,4 +49,4 @@ def read_late_step_impact(spark: SparkSession, work_dir: str) -> DataFrame:
     another symbol, or else adds a run of its own.
     """
     counts = ("late_steps", "splits", "merged", "added")
-    return spark.read.parquet(f"{work_dir}/changes").groupBy("seq_id").agg(*(F.sum(c).alias(c) for c in counts))
+    return read_changes(spark, f"{work_dir}/changes").groupBy("seq_id").agg(*(F.sum(c).alias(c) for c in counts))

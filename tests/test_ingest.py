@@ -8,7 +8,7 @@ import pytest
 
 from tessera.plans import ingest
 from tessera.sources import bucketed
-from tessera.streaming import corpus_ingest, document_frequency, sequence_runs
+from tessera.streaming import corpus_ingest, document_frequency, ordered_steps, sequence_runs
 from tests.oracle import normalise
 
 T = dt.datetime(2026, 1, 1)
@@ -147,6 +147,27 @@ def test_late_steps_count_alike_for_any_batches_and_restarts(spark, tmp_path, cu
         assert [(r.run_len, r.symbol) for r in own] == expected and [r.run_id for r in own] == list(range(len(own)))
 
 
+def test_a_batch_reads_only_the_days_that_it_adds_to(spark, tmp_path):
+    random.seed(5)
+    schema = "step_id long, seq_id long, ts timestamp_ntz, symbol string, received_at timestamp_ntz"
+    hours = [(max(0, 7 * k - random.choice([0, 0, 30, 200])), k % 3) for k in range(120)]
+    steps = [(k, seq, at(hour), random.choice(["a", "b", None]), at(7 * k)) for k, (hour, seq) in enumerate(hours)]
+    src, work, ckpt = (str(tmp_path / name) for name in ("src", "work", "ckpt"))
+    for low, high in ((0, 60), (60, 100), (100, 120)):
+        land(spark, src, [steps[low:high]], schema)
+        sequence_runs.encode_stream(spark, src, work, ckpt)
+    impact, sequences = plain_impact(steps)
+    got = {r.seq_id: [r.late_steps, r.splits, r.merged, r.added] for r in sequence_runs.read_late_step_impact(spark, work).collect()}
+    assert got == impact and all(row[0] > 0 for row in got.values())
+    for seq, symbols in sequences.items():
+        runs = sequence_runs.read_runs(spark, work).where(f"seq_id = {seq}").orderBy("run_id").collect()
+        assert [(r.run_len, r.symbol) for r in runs] == [(len(list(run)), symbol) for symbol, run in itertools.groupby(symbols)]
+    read = ordered_steps.touched_steps(spark, f"{work}/steps", f"{work}/changes", 2).collect()
+    first = {seq: min(r.day for r in read if r.seq_id == seq and r.batch == 2) for seq in range(3)}
+    assert all(r.day is None or r.day >= first[r.seq_id] for r in read)
+    assert sorted(r.seq_id for r in read if r.day is None) == [0, 1, 2] and len(read) < len(steps)
+
+
 def test_text_folder_gives_one_record_per_file_with_its_whole_text(spark, tmp_path):
     from tessera.sources.corpus import read_text_folder
 
