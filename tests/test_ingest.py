@@ -95,6 +95,22 @@ def test_streamed_document_frequency_follows_latest_versions(spark, tmp_path):
     assert df == {"the": 1, "dog": 1, "binary": 1, "tabandlines": 1}
 
 
+def test_a_batch_writes_one_change_per_token_and_none_for_older_versions(spark, tmp_path):
+    src, deltas, ckpt = str(tmp_path / "src"), str(tmp_path / "deltas"), str(tmp_path / "ckpt")
+    chunks = [
+        [(f"p{k}", "c", "the cat", at(5), at(5)) for k in range(4)],
+        [("p0", "c", "an older dog", at(1), at(9)), ("p1", "c", "the cat", at(5), at(5)), ("p2", "c", "no mtime", None, at(9))],
+        [("p3", "c", "the dog", at(5), at(5)), ("p2", "c", None, at(6), at(6))],
+    ]
+    for rows in chunks:
+        land(spark, src, [rows])
+        document_frequency.track_document_frequency(spark, src, deltas, ckpt)
+    written = {(r.batch, r.token, r.delta) for r in spark.read.parquet(deltas).collect()}
+    assert written == {(0, "the", 4), (0, "cat", 4), (2, "the", -1), (2, "cat", -2), (2, "dog", 1)}
+    df = {r.token: r.df for r in document_frequency.read_document_frequency(spark, deltas).collect()}
+    assert df == {"the": 3, "cat": 2, "dog": 1}
+
+
 def test_streamed_runs_match_the_batch_encoding_with_late_steps(spark, tmp_path):
     schema = "step_id long, seq_id long, ts timestamp_ntz, symbol string, received_at timestamp_ntz"
     steps = [(i + 1, 1, at(i), s, at(i)) for i, s in enumerate("aabbbcaa")]
